@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalwatch.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index within its partition here.
 
 
@@ -39,6 +41,11 @@ def number_rows(
     tagged = ranged.withColumn("_vw_part", F.spark_partition_id()).withColumn(
         "_vw_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    # Range bounds come from a random sample, so two evaluations could cut the data differently.
+    # A reliable checkpoint in the shared folder fixes one cut for both uses below and also means
+    # a lost executor never forces the sort to be redone.
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
 
     # At most (groups + partitions) rows: one per piece of a group inside a partition.
     pieces = tagged.groupBy("_vw_part", *group_cols).agg(
