@@ -16,7 +16,6 @@ from vitalwatch.functions.payloads import decode_payload
 from vitalwatch.functions.readings import (
     ALERT_FIELDS,
     ALERT_SCHEMA,
-    READING_FIELDS,
     READING_SCHEMA,
     grade,
     parse_json_struct,
@@ -32,6 +31,17 @@ from vitalwatch.vocabulary import (
 )
 
 
+def parse_once(struct: F.Column) -> F.Column:
+    """Lift a parsed struct's fields into columns, evaluating the parse once per row.
+
+    Selecting ``struct.field`` for each field lets the optimizer push later filters below the
+    projection and inline the JSON parse into them, once per field reference. Emitting the struct
+    through a one-element ``inline`` makes it a generator output, which filters cannot be pushed
+    beneath, so the payload is parsed exactly once. A null struct gives a row of nulls.
+    """
+    return F.inline(F.array(struct))
+
+
 def parse_metric_envelopes(
     log: DataFrame,
     topics: Iterable[str] = tuple(METRIC_TOPICS.values()),
@@ -42,22 +52,14 @@ def parse_metric_envelopes(
     The payload is decoded as UTF-8 (invalid bytes become U+FFFD) and parsed as one JSON object.
     Bad payloads give all-null fields; no row is dropped.
     """
-    parsed = parse_json_struct(decode_payload(F.col("payload")), READING_SCHEMA).alias("_r")
-    return (
-        log.filter(F.col("topic").isin(list(topics)))
-        .select(*keep, parsed)
-        .select(*keep, *[F.col(f"_r.{name}").alias(name) for name in READING_FIELDS])
-    )
+    parsed = parse_json_struct(decode_payload(F.col("payload")), READING_SCHEMA)
+    return log.filter(F.col("topic").isin(list(topics))).select(*keep, parse_once(parsed))
 
 
 def parse_alert_messages(log: DataFrame, keep: Sequence[str] = ("publish_id", "topic")) -> DataFrame:
     """Messages of the two alert topics as alert records, not regraded."""
-    parsed = parse_json_struct(decode_payload(F.col("payload")), ALERT_SCHEMA).alias("_a")
-    return (
-        log.filter(F.col("topic").isin(list(ALERT_TOPICS)))
-        .select(*keep, parsed)
-        .select(*keep, *[F.col(f"_a.{name}").alias(name) for name in ALERT_FIELDS])
-    )
+    parsed = parse_json_struct(decode_payload(F.col("payload")), ALERT_SCHEMA)
+    return log.filter(F.col("topic").isin(list(ALERT_TOPICS))).select(*keep, parse_once(parsed))
 
 
 def grade_readings(readings: DataFrame, column: str = "alertLevel") -> DataFrame:
