@@ -1,0 +1,25 @@
+"""Id formatting, backdating and rounding of generated readings."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from vitalwatch.functions.generation import format_device_id, format_patient_id, round_values, shift_timestamps
+
+
+def test_ids_rounding_and_backdating(spark):
+    df = spark.createDataFrame(
+        [(7, "HeartRate", 3, 72.44, 1, 2, 30), (12345, "OxygenLevel", 1234, 0.35, 0, 0, 0)],
+        "p int, metric string, d int, v double, days int, hours int, minutes int",
+    )
+    anchor = F.to_timestamp(F.lit("2025-03-01T00:00:00Z"))
+    out = df.select(
+        format_patient_id(F.col("p")).alias("pid"),
+        format_device_id(F.col("metric"), F.col("d")).alias("did"),
+        round_values(F.col("v")).alias("v"),
+        shift_timestamps(anchor, F.col("days"), F.col("hours"), F.col("minutes")).alias("ts"),
+    ).collect()
+    assert [tuple(r) for r in out] == [
+        ("P-0007", "DEV-HE-003", 72.4, "2025-02-27T21:30:00.000000Z"),
+        ("P-12345", "DEV-OX-1234", 0.4, "2025-03-01T00:00:00.000000Z"),
+    ]

@@ -1,0 +1,33 @@
+"""Column functions for building reading tables from other data: backdated times, ids, rounding.
+
+They turn per-row numbers (offsets, patient and device numbers, raw values) into the wire format
+of readings, as whole-column expressions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vitalwatch.functions.times import format_iso_utc_micros
+
+
+def shift_timestamps(anchor: Column, days: Column, hours: Column, minutes: Column) -> Column:
+    """``anchor`` moved back by the given days, hours and minutes, as ISO-8601 UTC text with micros."""
+    offset = F.make_dt_interval(days, hours, minutes, F.lit(0))
+    return format_iso_utc_micros(anchor - offset)
+
+
+def format_patient_id(patient_no: Column) -> Column:
+    """``P-`` and the number in at least four digits (longer numbers are kept whole)."""
+    return F.format_string("P-%04d", patient_no.cast("bigint"))
+
+
+def format_device_id(metric: Column, device_no: Column) -> Column:
+    """``DEV-``, the metric's first two letters in upper case, ``-`` and at least three digits."""
+    return F.format_string("DEV-%s-%03d", F.upper(F.substring(metric, 1, 2)), device_no.cast("bigint"))
+
+
+def round_values(value: Column) -> Column:
+    """A measurement rounded to one decimal (half away from zero)."""
+    return F.round(value.cast("double"), 1)
