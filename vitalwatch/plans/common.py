@@ -5,23 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalwatch.operators.envelopes import grade_readings, parse_metric_envelopes, with_event_time
-from vitalwatch.sources.tables import LOG_SCHEMA, read_table, stream_table
+from vitalwatch.sources.tables import LOG_SCHEMA, read_table, spread, stream_table
 
 LOG_TABLE = "telemetry_log"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split scan over every core before the per-row parsing work.
-
-    A large log arrives in many files and row groups and is already split far wider than the
-    cluster; this only acts when a scan yields fewer partitions than there are cores (a small log
-    written as one row group), where a round-robin shuffle of it is cheaper than parsing it on one
-    or two cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def log_batch(spark: SparkSession, tables: str) -> DataFrame:
     """The whole message log as a batch."""
     return spread(read_table(spark, tables, LOG_TABLE))

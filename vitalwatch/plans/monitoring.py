@@ -131,7 +131,8 @@ _PATIENT_VIEW = ("patientId", "position", "publish_id", "event_time", "metric",
 
 def patient_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each patient's graded readings numbered newest first."""
-    return hist.patient_history(graded_with_event_time(spark, tables)).select(*_PATIENT_VIEW)
+    rows = graded_with_event_time(spark, tables).select(*[c for c in _PATIENT_VIEW if c != "position"])
+    return hist.patient_history(rows).select(*_PATIENT_VIEW)
 
 
 def patient_latest_k(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:

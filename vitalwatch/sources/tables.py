@@ -73,3 +73,15 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over every core before per-row parsing work.
+
+    A large log arrives in many files, row groups or topic partitions and is already split far
+    wider than the cluster; this only acts when the input yields fewer partitions than there are
+    cores (a small log written as one row group), where a round-robin shuffle of it is cheaper than
+    parsing it on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalwatch.operators.archive import archive_log_line, parse_documents, route_archive, tag_ingest
+from vitalwatch.sources.tables import spread
 from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, read_batches, write_batch, writer_id
 
 DOCUMENT_COLUMNS = ("publish_id", "collection", "kafka_topic", "raw", "is_object", "fields", "received_at")
@@ -39,9 +40,9 @@ def archive_documents(log: DataFrame) -> DataFrame:
     return tag_ingest(parse_documents(route_archive(log)))
 
 
-def store_batch(batch: DataFrame, batch_id: int, store: ArchiveStore, writer: str) -> None:
-    """Write one micro-batch of documents and their audit lines."""
-    docs = batch.persist()
+def store_batch(raw: DataFrame, batch_id: int, store: ArchiveStore, writer: str) -> None:
+    """Route, parse and tag one micro-batch of log rows; write its documents and audit lines."""
+    docs = archive_documents(spread(raw)).persist()
     try:
         if docs.isEmpty():
             return
@@ -64,8 +65,7 @@ def start_archive(
     checkpoint = store.checkpoint(group)
     writer = writer_id(spark, checkpoint)
     return (
-        archive_documents(log_stream)
-        .writeStream.queryName(f"archive-{group}")
+        log_stream.writeStream.queryName(f"archive-{group}")
         .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, store, writer))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))

@@ -22,6 +22,7 @@ from vitalwatch.operators.envelopes import (
 )
 from vitalwatch.operators.history import HISTORY_COLUMNS, alert_preview
 from vitalwatch.sources.files import read_marker, write_marker
+from vitalwatch.sources.tables import spread
 from vitalwatch.sources.topic_log import publish
 from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, read_batches, write_batch, writer_id
 from vitalwatch.vocabulary import ALERT_LEVELS
@@ -49,7 +50,11 @@ class MonitorStore:
 
 
 def graded_stream(log_stream: DataFrame) -> DataFrame:
-    """Metric-topic messages parsed and graded, with the source publish id and topic."""
+    """Metric-topic messages parsed and graded, with the source publish id and topic.
+
+    The handlers below parse inside each micro-batch rather than in the streaming plan, so an
+    under-split batch can first be spread over every core.
+    """
     return grade_readings(parse_metric_envelopes(log_stream))
 
 
@@ -117,20 +122,23 @@ def start_monitor_store(
     writer = writer_id(spark, checkpoint)
     source = start_after_first_start(spark, log_stream, checkpoint, starting)
     return (
-        graded_stream(source)
-        .writeStream.queryName(f"monitor-store-{writer}")
-        .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, store, writer, preview_rows))
+        source.writeStream.queryName(f"monitor-store-{writer}")
+        .foreachBatch(lambda raw, batch_id: store_batch(graded_stream(spread(raw)), batch_id, store, writer, preview_rows))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
-def publish_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
-    """Publish one micro-batch of alert messages; a batch without alerts writes nothing."""
-    if batch.isEmpty():
-        return
-    publish(batch, log_path, id_col="publish_id")
+def publish_batch(raw: DataFrame, batch_id: int, log_path: str) -> None:
+    """Grade one micro-batch of log rows and publish its alerts; without alerts, write nothing."""
+    messages = alert_messages(graded_stream(spread(raw))).persist()
+    try:
+        if messages.isEmpty():
+            return
+        publish(messages, log_path, id_col="publish_id")
+    finally:
+        messages.unpersist()
 
 
 def start_alert_publisher(
@@ -146,9 +154,8 @@ def start_alert_publisher(
     """
     spark = log_stream.sparkSession
     source = start_after_first_start(spark, log_stream, checkpoint, starting)
-    messages = alert_messages(graded_stream(source))
     return (
-        messages.writeStream.queryName("monitor-alert-publisher")
+        source.writeStream.queryName("monitor-alert-publisher")
         .foreachBatch(lambda df, batch_id: publish_batch(df, batch_id, log_path))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
