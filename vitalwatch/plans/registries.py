@@ -127,15 +127,31 @@ def upsert_device_registry(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """CSV with a header and no index column; cells with commas, quotes or line breaks are quoted."""
-    rows.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """CSV with a header and no index column; cells with commas, quotes or line breaks are quoted.
+
+    Text is written exactly: the writer's default trimming of surrounding spaces is turned off.
+    """
+    (
+        rows.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A written CSV read back with every cell as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(schema).csv(path)
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(schema)
+        .csv(path)
     )
 
 

@@ -64,6 +64,8 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .schema(schema)
         .csv(path)
@@ -91,7 +93,12 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame | None:
         log.warning("readings file not found, nothing sent: %s", path)
         return None
     rows = (
-        spark.read.option("header", True).option("escape", '"').schema(READINGS_CSV_SCHEMA).csv(path)
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(READINGS_CSV_SCHEMA)
+        .csv(path)
         .withColumn("_file", F.input_file_name())
         .withColumn("_row", F.monotonically_increasing_id())
     )
