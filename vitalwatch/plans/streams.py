@@ -60,7 +60,7 @@ def _run_update_table(spark: SparkSession, aggregate: DataFrame, name: str, keys
     root = run_folder(spark, name)
     query = agg.start_update_table(aggregate, f"{root}/table", f"{root}/checkpoint", name, RUN_ONCE)
     run_to_end(query)
-    return agg.read_current(spark, f"{root}/table", keys)
+    return agg.read_current(spark, f"{root}/table", keys, aggregate.schema)
 
 
 def alert_counts_per_window(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalwatch.sources.files import path_exists
 from vitalwatch.sources.tables import LOG_SCHEMA, stream_folder
 
 # Partitions per topic: metric topics have three, alert topics one.
@@ -40,7 +41,9 @@ def publish(messages: DataFrame, path: str, id_col: str = "publish_id", clock: C
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of the whole log."""
+    """Batch read of the whole log; a log nothing was published to yet reads as empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 

@@ -80,6 +80,9 @@ def start_update_table(
     )
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current table of an update-mode aggregate written by ``start_update_table``."""
-    return read_latest_updates(spark, path, keys)
+def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
+    """The current table of an update-mode aggregate written by ``start_update_table``.
+
+    ``schema`` (the aggregate's) makes a table that no batch has written yet read as empty.
+    """
+    return read_latest_updates(spark, path, keys, schema)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalwatch.operators.archive import archive_log_line, parse_documents, route_archive, tag_ingest
@@ -14,6 +15,18 @@ from vitalwatch.sources.tables import spread
 from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, read_batches, write_batch, writer_id
 
 DOCUMENT_COLUMNS = ("publish_id", "collection", "kafka_topic", "raw", "is_object", "fields", "received_at")
+DOCUMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("publish_id", T.LongType()),
+        T.StructField("collection", T.StringType()),
+        T.StructField("kafka_topic", T.StringType()),
+        T.StructField("raw", T.StringType()),
+        T.StructField("is_object", T.BooleanType()),
+        T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+AUDIT_SCHEMA = T.StructType([T.StructField("publish_id", T.LongType()), T.StructField("line", T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -75,9 +88,9 @@ def start_archive(
 
 def read_documents(spark: SparkSession, store_root: str) -> DataFrame:
     """The archived documents."""
-    return read_batches(spark, ArchiveStore(store_root).documents).select(*DOCUMENT_COLUMNS)
+    return read_batches(spark, ArchiveStore(store_root).documents, DOCUMENT_SCHEMA).select(*DOCUMENT_COLUMNS)
 
 
 def read_audit_lines(spark: SparkSession, store_root: str) -> DataFrame:
     """The archive's audit lines."""
-    return read_batches(spark, ArchiveStore(store_root).audit).select("publish_id", "line")
+    return read_batches(spark, ArchiveStore(store_root).audit, AUDIT_SCHEMA).select("publish_id", "line")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalwatch.operators.envelopes import (
@@ -20,6 +21,7 @@ from vitalwatch.operators.envelopes import (
     grade_readings,
     parse_metric_envelopes,
 )
+from vitalwatch.functions.readings import READING_SCHEMA
 from vitalwatch.operators.history import HISTORY_COLUMNS, alert_preview
 from vitalwatch.sources.files import read_marker, write_marker
 from vitalwatch.sources.tables import spread
@@ -29,6 +31,15 @@ from vitalwatch.vocabulary import ALERT_LEVELS
 
 log = logging.getLogger(__name__)
 
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField("publish_id", T.LongType())]
+    + list(READING_SCHEMA.fields)
+    + [T.StructField("topic", T.StringType()), T.StructField("processed_at", T.TimestampType())]
+)
+SUMMARY_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("batch_id", "readings", "alerts")]
+)
+
 
 @dataclass(frozen=True)
 class MonitorStore:
@@ -188,14 +199,14 @@ def run_monitor(
 
 def read_history(spark: SparkSession, store_root: str) -> DataFrame:
     """The monitor's history table."""
-    return read_batches(spark, MonitorStore(store_root).history).select(*HISTORY_COLUMNS)
+    return read_batches(spark, MonitorStore(store_root).history, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, store_root: str) -> DataFrame:
     """The monitor's alerts table."""
-    return read_batches(spark, MonitorStore(store_root).alerts).select(*HISTORY_COLUMNS)
+    return read_batches(spark, MonitorStore(store_root).alerts, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
 def read_summaries(spark: SparkSession, store_root: str) -> DataFrame:
     """Per non-empty micro-batch: its id, readings and alerts."""
-    return read_batches(spark, MonitorStore(store_root).summaries).select("batch_id", "readings", "alerts")
+    return read_batches(spark, MonitorStore(store_root).summaries, SUMMARY_SCHEMA).select("batch_id", "readings", "alerts")

@@ -11,8 +11,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vitalwatch.sources.files import read_marker, write_marker
+from vitalwatch.sources.files import path_exists, read_marker, write_marker
 
 BATCH_COLUMN = "batch"
 
@@ -55,17 +56,27 @@ def write_batch(
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by ``write_batch`` at ``path``, without the batch column."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows written by ``write_batch`` at ``path``, without the batch column.
+
+    Before the first non-empty batch nothing exists at ``path``; with a ``schema`` that reads as
+    an empty table.
+    """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
-def read_latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_latest_updates(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None
+) -> DataFrame:
     """Current values of an aggregate written as per-batch updates: the latest batch per key.
 
     Batch tags sort in batch order, and ``max_by`` combines map-side, so a key updated in many
     batches never gathers in one task.
     """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     updates = spark.read.parquet(path)
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
