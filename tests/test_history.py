@@ -48,3 +48,17 @@ def test_alert_preview_order_and_cap(spark):
     got = [tuple(r) for r in alert_preview(df, 3).collect()]
     assert [g[0] for g in got] == [None, "P1", "P1"]
     assert got[1][2] == 85.0
+
+
+def test_backfill_rerun_leaves_one_copy(spark, sf001):
+    from vitalwatch.plans.monitoring import regrade_history
+
+    store = tempfile.mkdtemp(prefix="vitalwatch-backfill-")
+    regrade_history(spark, sf001, store)
+    first = spark.read.parquet(f"{store}/sensor_readings").count(), spark.read.parquet(f"{store}/alerts").count()
+    regrade_history(spark, sf001, store)
+    history = spark.read.parquet(f"{store}/sensor_readings")
+    alerts = spark.read.parquet(f"{store}/alerts")
+    assert (history.count(), alerts.count()) == first
+    assert history.select("publish_id").distinct().count() == history.count()
+    assert alerts.count() == history.filter(F.col("alertLevel").isin("warning", "critical")).count()

@@ -65,3 +65,41 @@ def test_stores_read_empty_before_first_batch(spark):
     root = tempfile.mkdtemp(prefix="vitalwatch-emptystore-")
     assert mon.read_history(spark, root).count() == 0
     assert mon.read_summaries(spark, root).columns == ["batch_id", "readings", "alerts"]
+
+
+def test_registry_file_load_keeps_old_table_when_missing_or_invalid(spark):
+    from vitalwatch.plans.registries import load_registry_file
+
+    folder = tempfile.mkdtemp(prefix="vitalwatch-regfile-")
+    registry = os.path.join(folder, "devices")
+    # Made-up device file for the test.
+    good = os.path.join(folder, "devices.csv")
+    with open(good, "w", encoding="utf-8") as f:
+        f.write("deviceId,type,manufacturer,capabilities,patientId,installedAt\n"
+                'DEV-HE-001,HeartRateMonitor,"Acme, Inc.",[\'HeartRate\'],P-0001,2025-03-01T10:00:00Z\n')
+    assert load_registry_file(spark, good, registry, "devices").written
+    assert load_registry_file(spark, os.path.join(folder, "missing.csv"), registry, "devices") is None
+    dup = os.path.join(folder, "dup.csv")
+    with open(dup, "w", encoding="utf-8") as f:
+        f.write("deviceId,type,manufacturer,capabilities,patientId,installedAt\nD1,,,[],,\nD1,,,[],,\nD2,,,[],,\n")
+    assert not load_registry_file(spark, dup, registry, "devices").written
+    assert [r.manufacturer for r in spark.read.parquet(registry).collect()] == ["Acme, Inc."]
+
+
+def test_replay_file_reports_missing_file_and_sends(spark):
+    from vitalwatch.plans.replaying import replay_file
+
+    folder = tempfile.mkdtemp(prefix="vitalwatch-replayfile-")
+    log_path = os.path.join(folder, "log")
+    assert replay_file(spark, os.path.join(folder, "missing.csv"), log_path) == 0
+    assert read_log(spark, log_path).count() == 0
+    rows = spark.createDataFrame(
+        [(f"2025-02-01T00:00:00Z", "P-1", "DEV-HE-001", "HeartRate" if i % 7 else "Glucose", 70.0, "bpm", "normal")
+         for i in range(1001)],
+        "timestamp string, patientId string, deviceId string, metric string, value double, unit string, alertLevel string")
+    csv_path = os.path.join(folder, "readings")
+    write_csv(rows, csv_path)
+    sent = replay_file(spark, csv_path, log_path, send_time="2025-03-01T00:00:00Z")
+    mapped = sum(1 for i in range(1001) if i % 7)
+    assert sent == mapped + 2
+    assert read_log(spark, log_path).count() == sent

@@ -13,6 +13,7 @@ from vitalwatch.operators import registry as reg
 from vitalwatch.operators.envelopes import parse_metric_envelopes
 from vitalwatch.plans.common import log_batch
 from vitalwatch.session import run_folder
+from vitalwatch.sources.files import read_devices_csv, read_patients_csv
 from vitalwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -184,3 +185,24 @@ def load_counts(spark: SparkSession, tables: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def load_registry_file(spark: SparkSession, csv_path: str, registry_path: str, kind: str) -> LoadReport | None:
+    """Load a patient or device CSV file into its registry table.
+
+    ``kind`` is ``patients`` or ``devices``. A missing file is reported and leaves the registry as
+    it was (returns None); repeated keys leave it as it was too; otherwise the table is replaced
+    whole by the file's rows.
+    """
+    if kind == "patients":
+        rows = read_patients_csv(spark, csv_path)
+        typed, key = (None, "patientId") if rows is None else (reg.type_patients(rows), "patientId")
+    elif kind == "devices":
+        rows = read_devices_csv(spark, csv_path)
+        typed, key = (None, "deviceId") if rows is None else (reg.type_devices(rows), "deviceId")
+    else:
+        raise ValueError(f"kind must be 'patients' or 'devices', not {kind!r}")
+    if typed is None:
+        log.warning("%s: %s not found, registry left unchanged", kind, csv_path)
+        return None
+    return replace_registry(typed, key, registry_path, kind)
