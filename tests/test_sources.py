@@ -103,3 +103,11 @@ def test_replay_file_reports_missing_file_and_sends(spark):
     mapped = sum(1 for i in range(1001) if i % 7)
     assert sent == mapped + 2
     assert read_log(spark, log_path).count() == sent
+
+
+def test_every_job_is_runnable_by_name():
+    from vitalwatch.plans.catalog import JOBS
+    from vitalwatch.plans.oracles import ORACLE_SQL
+
+    assert len(JOBS) == 60
+    assert set(ORACLE_SQL) <= set(JOBS)
