@@ -36,9 +36,31 @@ def is_json_value(text: Column) -> Column:
     return F.coalesce(values.isNotNull() & (F.size(values) == 1), F.lit(False))
 
 
+def json_objects(text: Column) -> Column:
+    """The text in brackets read as a JSON array of objects (one parse).
+
+    It holds exactly one non-null map when the text is one JSON object (bare NaN allowed);
+    anything else gives null, an array of another size, or a null element. Keep it in its own
+    column and pass that column to ``single_object``: the optimizer then parses once, where an
+    inline expression would be parsed once per reference.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+
+
+def single_object(objects: Column) -> Column:
+    """The fields of the one object in a ``json_objects`` column, or null when it is not one object.
+
+    Strings are unquoted and unescaped; any other value keeps its JSON text (numbers, nested
+    objects, arrays). A JSON null value maps to null.
+    """
+    fields = F.when(F.size(objects) == 1, F.try_element_at(objects, F.lit(1)))
+    # The JSON reader re-emits non-finite numbers as quoted strings; restore the bare token.
+    return F.transform_values(fields, lambda _k, v: F.regexp_replace(v, r'^"(NaN|-?Infinity)"$', "$1"))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object; false for other JSON, bad JSON and null."""
-    return F.coalesce(is_json_value(text) & text.rlike(r"^\s*\{"), F.lit(False))
+    return F.coalesce(single_object(json_objects(text)).isNotNull(), F.lit(False))
 
 
 def payload_problem(payload: Column) -> Column:
@@ -53,20 +75,6 @@ def payload_problem(payload: Column) -> Column:
     )
 
 
-def document_fields(text: Column) -> Column:
-    """Top-level fields of a JSON object as a map from key to value text.
-
-    Strings are unquoted and unescaped; any other value keeps its JSON text (numbers, nested
-    objects, arrays). Null for anything that is not a JSON object. A JSON null value maps to null.
-    """
-    fields = F.from_json(text, "map<string,string>")
-    # The JSON reader re-emits non-finite numbers as quoted strings; restore the bare token.
-    fields = F.transform_values(
-        fields, lambda _k, v: F.regexp_replace(v, r'^"(NaN|-?Infinity)"$', "$1")
-    )
-    return F.when(is_json_object(text), fields)
-
-
 def field_names(fields: Column) -> Column:
     """Distinct top-level keys in ascending code-point order."""
     return F.array_sort(F.map_keys(fields))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from vitalwatch.functions.payloads import (
     decode_payload,
-    document_fields,
     field_names,
-    is_json_object,
+    json_objects,
     payload_problem,
+    single_object,
 )
 from vitalwatch.vocabulary import ARCHIVE_ROUTES
 
@@ -39,13 +39,11 @@ def route_archive(log: DataFrame) -> DataFrame:
 def parse_documents(log: DataFrame) -> DataFrame:
     """Schemaless parse of every message: all fields as a text map plus the reported fields."""
     text = decode_payload(F.col("payload"))
-    parsed = log.select("*", text.alias("raw")).select(
-        "*",
-        is_json_object(F.col("raw")).alias("is_object"),
-        document_fields(F.col("raw")).alias("fields"),
-    )
+    objects = log.select("*", text.alias("raw")).select("*", json_objects(F.col("raw")).alias("_objects"))
+    parsed = objects.select("*", single_object(F.col("_objects")).alias("fields")).drop("_objects")
     return parsed.select(
         "*",
+        F.coalesce(F.col("fields").isNotNull(), F.lit(False)).alias("is_object"),
         field_names(F.col("fields")).alias("field_names"),
         *[F.try_element_at("fields", F.lit(key)).alias(name) for key, name in REPORTED_FIELDS],
     )
