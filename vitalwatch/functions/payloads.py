@@ -32,8 +32,8 @@ def _json_value_list(text: Column) -> Column:
 
 def is_json_value(text: Column) -> Column:
     """True when the text is exactly one JSON value; bare NaN counts as a number."""
-    values = _json_value_list(text)
-    return F.coalesce(values.isNotNull() & (F.size(values) == 1), F.lit(False))
+    # size() of a null array is null (or -1), so one reference to the parse is enough.
+    return F.coalesce(F.size(_json_value_list(text)) == 1, F.lit(False))
 
 
 def json_objects(text: Column) -> Column:
