@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vitalwatch.operators.envelopes import grade_readings, parse_metric_envelopes, with_event_time
-from vitalwatch.operators.history import alert_preview, write_history_layout
+from vitalwatch.operators.history import alert_preview, readings_by_level, write_history_layout
 
 
 def test_layout_prunes_lookups(spark, sf001):
@@ -21,6 +21,12 @@ def test_layout_prunes_lookups(spark, sf001):
     table = spark.read.parquet(path)
     assert table.count() == rows.count()
 
+    # A level lookup prunes to that level's folder.
+    lookup = readings_by_level(table, "critical")
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(alertLevel" in plan and "critical" in plan
+    assert lookup.count() == rows.filter(F.col("alertLevel") == "critical").count()
+
     files = table.select(F.input_file_name().alias("f")).distinct().count()
     one = table.filter((F.col("alertLevel") == "critical") & (F.col("patientId") == "P-0042"))
     touched = one.select(F.input_file_name().alias("f")).distinct().count()

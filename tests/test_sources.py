@@ -7,7 +7,6 @@ import os
 import tempfile
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from vitalwatch.plans.registries import write_csv
 from vitalwatch.sources.files import read_readings_csv

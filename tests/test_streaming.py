@@ -146,3 +146,12 @@ def test_archive_stream_stores_every_routed_message_once(spark, split_log):
     # Documents keep every payload field, minus the two ingest names.
     sample = docs.filter(F.col("is_object")).select("fields").first().fields
     assert "patientId" in sample and "received_at" not in sample
+
+
+def test_run_monitor_starts_both_queries_and_stops_together(spark, split_log):
+    path, _ = split_log
+    root = tempfile.mkdtemp(prefix="vitalwatch-runmonitor-")
+    queries = mon.run_monitor(_stream(spark, path), f"{root}/store", f"{root}/log", f"{root}/ckpt",
+                              trigger=ONCE, starting="earliest")
+    assert len(queries) == 2
+    assert not any(q.isActive for q in queries)

@@ -184,6 +184,8 @@ def run_monitor(
 ) -> list[StreamingQuery]:
     """Start both monitor queries and wait until either stops; then stop the other too."""
     spark = log_stream.sparkSession
+    # Forget queries that ended earlier in this session, so only these two can end the wait.
+    spark.streams.resetTerminated()
     queries = [
         start_monitor_store(log_stream, store_root, f"{checkpoint_root}/store", trigger, starting),
         start_alert_publisher(log_stream, log_path, f"{checkpoint_root}/publish", trigger, starting),
