@@ -10,9 +10,9 @@ import os
 import duckdb
 import pytest
 
-from tests.test_oracles import duck
+from tests.test_sql_answers import duck
 from vitalwatch.plans import monitoring, registries, replaying
-from vitalwatch.plans.oracles import ORACLE_SQL
+from vitalwatch.plans.answers import ANSWER_SQL
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -21,7 +21,7 @@ def tables(request, data_root):
 
 
 def _parsed_sql() -> str:
-    return ORACLE_SQL["reading_event_times"].rsplit("\nSELECT publish_id,", 1)[0]
+    return ANSWER_SQL["reading_event_times"].rsplit("\nSELECT publish_id,", 1)[0]
 
 
 def test_approx_patients_per_metric_day(spark, tables):

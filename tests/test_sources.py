@@ -106,7 +106,7 @@ def test_replay_file_reports_missing_file_and_sends(spark):
 
 def test_every_job_is_runnable_by_name():
     from vitalwatch.plans.catalog import JOBS
-    from vitalwatch.plans.oracles import ORACLE_SQL
+    from vitalwatch.plans.answers import ANSWER_SQL
 
     assert len(JOBS) == 60
-    assert set(ORACLE_SQL) <= set(JOBS)
+    assert set(ANSWER_SQL) <= set(JOBS)

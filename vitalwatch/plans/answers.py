@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, one ``<job>.sql`` file per job beside the plans.
+"""SQL statements of what the jobs return, one ``<job>.sql`` file per job beside the plans.
 
 Each file states in plain SQL over the raw tables (registered as views under their table names)
 what its job returns; tests run it on DuckDB and compare it with the Spark job.
@@ -15,4 +15,4 @@ def _load() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
 
 
-ORACLE_SQL = _load()
+ANSWER_SQL = _load()

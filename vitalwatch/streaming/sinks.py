@@ -17,7 +17,7 @@ from vitalwatch.sources.files import path_exists, read_marker, write_marker
 
 BATCH_COLUMN = "batch"
 
-# The reference trigger of the monitor: a micro-batch every ten seconds.
+# The monitor's trigger: a micro-batch every ten seconds.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
