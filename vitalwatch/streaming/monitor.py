@@ -166,7 +166,7 @@ def start_alert_publisher(
     spark = log_stream.sparkSession
     source = start_after_first_start(spark, log_stream, checkpoint, starting)
     return (
-        source.writeStream.queryName("monitor-alert-publisher")
+        source.writeStream.queryName(f"monitor-alert-publisher-{writer_id(spark, checkpoint)}")
         .foreachBatch(lambda df, batch_id: publish_batch(df, batch_id, log_path))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
