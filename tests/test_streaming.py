@@ -23,11 +23,11 @@ ONCE = {"availableNow": True}
 HISTORY = ["publish_id", "timestamp", "patientId", "deviceId", "metric", "value", "unit", "alertLevel", "topic"]
 
 
-@pytest.fixture(scope="module")
-def split_log(spark, sf001):
-    """The sf0.01 log written as four files, so a stream sees several micro-batches."""
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def split_log(request, spark, data_root):
+    """A test log written as four files, so a stream sees several micro-batches."""
     folder = tempfile.mkdtemp(prefix="vitalwatch-log-")
-    log = spark.read.parquet(os.path.join(sf001, "telemetry_log.parquet"))
+    log = spark.read.parquet(os.path.join(data_root, request.param, "telemetry_log.parquet"))
     log.repartition(4, "publish_id").write.parquet(os.path.join(folder, "log"))
     return os.path.join(folder, "log"), log
 
