@@ -7,6 +7,7 @@ import os
 import tempfile
 from datetime import datetime
 
+from pyspark.sql import functions as F
 
 from vitalwatch.plans.registries import write_csv
 from vitalwatch.sources.files import read_readings_csv
@@ -110,3 +111,15 @@ def test_every_job_is_runnable_by_name():
 
     assert len(JOBS) == 60
     assert set(ANSWER_SQL) <= set(JOBS)
+
+
+def test_table_stored_as_folder_streams_like_one_file(spark, sf001):
+    from vitalwatch.plans import streams
+
+    root = tempfile.mkdtemp(prefix="vitalwatch-foldertable-")
+    log = spark.read.parquet(os.path.join(sf001, "telemetry_log.parquet"))
+    log.repartition(3).write.parquet(os.path.join(root, "telemetry_log.parquet"))
+    got = streams.running_level_totals(spark, root).collect()
+    metric_topics = ["patient.heartrate", "patient.temperature", "patient.oxygen", "patient.bloodpressure",
+                     "patient.respiratoryrate"]
+    assert sum(r.readings for r in got) == log.filter(F.col("topic").isin(metric_topics)).count()
