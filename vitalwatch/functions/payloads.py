@@ -58,11 +58,6 @@ def single_object(objects: Column) -> Column:
     return F.transform_values(fields, lambda _k, v: F.regexp_replace(v, r'^"(NaN|-?Infinity)"$', "$1"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object; false for other JSON, bad JSON and null."""
-    return F.coalesce(single_object(json_objects(text)).isNotNull(), F.lit(False))
-
-
 def payload_problem(payload: Column) -> Column:
     """The first reason the payload is not a readable JSON object, or null when it is one."""
     text = decode_payload(payload)
