@@ -38,3 +38,22 @@ def test_global_numbering_is_gap_free(spark):
     df = spark.createDataFrame([(i,) for i in ids], "line_no bigint").repartition(5)
     got = number_rows(df, [], [F.col("line_no").asc()], name="seq", start=0, num_partitions=6)
     assert sorted((r.line_no, r.seq) for r in got.collect()) == [(v, n) for n, v in enumerate(sorted(ids))]
+
+
+def test_jobs_do_not_depend_on_partition_count(spark, sf001):
+    from tests.conftest import as_multiset
+    from vitalwatch.plans import monitoring, replaying
+
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([
+                as_multiset(monitoring.patient_history(spark, sf001).collect()),
+                as_multiset(replaying.number_replay_rows(spark, sf001).collect()),
+                as_multiset(monitoring.level_counts_by_metric(spark, sf001).collect()),
+            ])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
