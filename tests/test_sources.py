@@ -34,6 +34,12 @@ def test_topic_log_round_trip_batch_and_stream(spark):
                                        {"availableNow": True}, starting="earliest"))
     hist = mon.read_history(spark, f"{root}/store").collect()
     assert [(r.publish_id, r.topic, r.alertLevel) for r in hist] == [(1, "patient.heartrate", "critical")]
+    # A subscription to some topics reads only their folders.
+    only = tempfile.mkdtemp(prefix="vitalwatch-logtopics-")
+    q = stream_log(spark, path, topics=["patient.alerts.critical"]).writeStream.format("parquet") \
+        .option("checkpointLocation", f"{only}/ckpt").trigger(availableNow=True).start(f"{only}/out")
+    run_to_end(q)
+    assert [(r.publish_id, r.topic) for r in spark.read.parquet(f"{only}/out").collect()] == [(2, "patient.alerts.critical")]
 
 
 def test_broker_records_become_log_rows(spark):

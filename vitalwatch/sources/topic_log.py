@@ -8,6 +8,8 @@ every file.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,20 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the log; each appended file is read once."""
-    return stream_folder(spark, path, LOG_SCHEMA, max_files_per_trigger)
+def stream_log(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    topics: Iterable[str] | None = None,
+) -> DataFrame:
+    """Streaming read of the log; each appended file is read once.
+
+    With ``topics``, only those topics' folders are listed and read (a subscription), instead of
+    reading every topic and filtering afterwards.
+    """
+    if not topics:
+        return stream_folder(spark, path, LOG_SCHEMA, max_files_per_trigger)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("basePath", path)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path}/topic={{{','.join(sorted(topics))}}}")
