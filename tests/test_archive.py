@@ -119,3 +119,18 @@ def test_archive_log_lines(spark, tables):
         expected.append((pid, f"[{topic}] Patient {f[0]} - {f[1]}: {f[2]} ({f[3]})"))
     got = archiving.archive_log_lines(spark, tables).collect()
     assert Counter(map(tuple, got)) == Counter(expected)
+
+
+def test_ingest_metadata_replaces_payload_fields(spark):
+    from vitalwatch.streaming.archive import archive_documents
+
+    # Made-up payloads for the test: one carries keys named like the ingest metadata.
+    rows = [(1, "patient.oxygen", b'{"metric": "OxygenLevel", "received_at": "old", "kafka_topic": "x", "value": NaN}'),
+            (2, "patient.alerts.warning", b'{"metric": "HeartRate", "value": 121.5}'),
+            (3, "device.status", b'{"metric": "HeartRate"}')]
+    log = spark.createDataFrame(rows, "publish_id bigint, topic string, payload binary")
+    docs = {r.publish_id: r for r in archive_documents(log).collect()}
+    assert set(docs) == {1, 2}
+    assert docs[1].fields == {"metric": "OxygenLevel", "value": "NaN"}
+    assert docs[1].kafka_topic == "patient.oxygen" and docs[1].collection == "oxygen"
+    assert docs[2].fields == {"metric": "HeartRate", "value": "121.5"} and docs[2].collection == "alerts_warning"

@@ -19,6 +19,10 @@ NULL_PAYLOAD, EMPTY, BAD_UTF8, BAD_JSON, NOT_OBJECT = (
 )
 
 
+# Non-finite number tokens the JSON reader accepts bare.
+NON_FINITE = ("NaN", "Infinity", "-Infinity")
+
+
 def decode_payload(payload: Column) -> Column:
     """Bytes to text; invalid UTF-8 sequences become U+FFFD and a null payload stays null."""
     return F.make_valid_utf8(payload.cast("string"))
@@ -55,7 +59,10 @@ def single_object(objects: Column) -> Column:
     """
     fields = F.when(F.size(objects) == 1, F.try_element_at(objects, F.lit(1)))
     # The JSON reader re-emits non-finite numbers as quoted strings; restore the bare token.
-    return F.transform_values(fields, lambda _k, v: F.regexp_replace(v, r'^"(NaN|-?Infinity)"$', "$1"))
+    quoted = [F.lit(f'"{token}"') for token in NON_FINITE]
+    return F.transform_values(
+        fields, lambda _k, v: F.when(v.isin(*quoted), F.substring(v, 2, F.length(v) - 2)).otherwise(v)
+    )
 
 
 def payload_problem(payload: Column) -> Column:
@@ -72,4 +79,4 @@ def payload_problem(payload: Column) -> Column:
 
 def field_names(fields: Column) -> Column:
     """Distinct top-level keys in ascending code-point order."""
-    return F.array_sort(F.map_keys(fields))
+    return F.sort_array(F.map_keys(fields))

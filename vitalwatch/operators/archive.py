@@ -52,7 +52,11 @@ def parse_documents(log: DataFrame) -> DataFrame:
 def tag_ingest(documents: DataFrame, clock: Column | None = None) -> DataFrame:
     """Add ``received_at`` and ``kafka_topic``; they override payload fields of those names."""
     clock = F.current_timestamp() if clock is None else clock
-    fields = F.map_filter("fields", lambda k, _v: ~k.isin(list(INGEST_FIELDS)))
+    # Payloads rarely carry these keys, so the filtering lambda only runs when one is present.
+    has_ingest_key = F.map_contains_key("fields", INGEST_FIELDS[0]) | F.map_contains_key("fields", INGEST_FIELDS[1])
+    fields = F.when(
+        has_ingest_key, F.map_filter("fields", lambda k, _v: ~k.isin(list(INGEST_FIELDS)))
+    ).otherwise(F.col("fields"))
     return documents.withColumn("fields", fields).withColumns(
         {"received_at": clock, "kafka_topic": F.col("topic")}
     )

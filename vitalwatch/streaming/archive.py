@@ -26,12 +26,16 @@ DOCUMENT_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()),
     ]
 )
-AUDIT_SCHEMA = T.StructType([T.StructField("publish_id", T.LongType()), T.StructField("line", T.StringType())])
+STORED_SCHEMA = T.StructType(DOCUMENT_SCHEMA.fields + [T.StructField("line", T.StringType())])
 
 
 @dataclass(frozen=True)
 class ArchiveStore:
-    """Folder layout of the archive: one document table partitioned by collection, plus audit lines."""
+    """Folder layout of the archive: one document table partitioned by collection.
+
+    Each stored document carries its audit line, so the audit log is a projection of the table
+    and needs no second write.
+    """
 
     root: str
 
@@ -39,10 +43,6 @@ class ArchiveStore:
     def documents(self) -> str:
         return f"{self.root}/documents"
 
-    @property
-    def audit(self) -> str:
-        return f"{self.root}/audit_log"
-
     def checkpoint(self, group: str) -> str:
         """Each consumer group keeps its own position."""
         return f"{self.root}/_groups/{group}"
@@ -54,16 +54,14 @@ def archive_documents(log: DataFrame) -> DataFrame:
 
 
 def store_batch(raw: DataFrame, batch_id: int, store: ArchiveStore, writer: str) -> None:
-    """Route, parse and tag one micro-batch of log rows; write its documents and audit lines."""
-    docs = archive_documents(spread(raw)).persist()
-    try:
-        if docs.isEmpty():
-            return
-        write_batch(docs.select(*DOCUMENT_COLUMNS), store.documents, writer, batch_id, partition_by=("collection",))
-        lines = docs.select("publish_id", archive_log_line(F.col("kafka_topic")).alias("line"))
-        write_batch(lines, store.audit, writer, batch_id)
-    finally:
-        docs.unpersist()
+    """Route, parse and tag one micro-batch of log rows; write its documents with audit lines.
+
+    One write, one parse: nothing is cached and nothing is computed twice.
+    """
+    if raw.isEmpty():
+        return
+    docs = archive_documents(spread(raw)).withColumn("line", archive_log_line(F.col("kafka_topic")))
+    write_batch(docs.select(*DOCUMENT_COLUMNS, "line"), store.documents, writer, batch_id, partition_by=("collection",))
 
 
 def start_archive(
@@ -88,9 +86,9 @@ def start_archive(
 
 def read_documents(spark: SparkSession, store_root: str) -> DataFrame:
     """The archived documents."""
-    return read_batches(spark, ArchiveStore(store_root).documents, DOCUMENT_SCHEMA).select(*DOCUMENT_COLUMNS)
+    return read_batches(spark, ArchiveStore(store_root).documents, STORED_SCHEMA).select(*DOCUMENT_COLUMNS)
 
 
 def read_audit_lines(spark: SparkSession, store_root: str) -> DataFrame:
     """The archive's audit lines."""
-    return read_batches(spark, ArchiveStore(store_root).audit, AUDIT_SCHEMA).select("publish_id", "line")
+    return read_batches(spark, ArchiveStore(store_root).documents, STORED_SCHEMA).select("publish_id", "line")

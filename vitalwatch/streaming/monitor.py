@@ -26,8 +26,8 @@ from vitalwatch.operators.history import HISTORY_COLUMNS, alert_preview
 from vitalwatch.sources.files import read_marker, write_marker
 from vitalwatch.sources.tables import spread
 from vitalwatch.sources.topic_log import publish
-from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, read_batches, write_batch, writer_id
-from vitalwatch.vocabulary import ALERT_LEVELS
+from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, read_batches, read_one_batch, write_batch, writer_id
+from vitalwatch.vocabulary import ALERT_LEVELS, METRIC_TOPICS
 
 log = logging.getLogger(__name__)
 
@@ -88,35 +88,44 @@ def start_after_first_start(spark: SparkSession, log_stream: DataFrame, checkpoi
     return log_stream.filter(F.col("publish_ts") > F.to_timestamp(F.lit(start), "yyyy-MM-dd HH:mm:ss.SSSSSS XXX"))
 
 
-def store_batch(batch: DataFrame, batch_id: int, store: MonitorStore, writer: str, preview_rows: int = 20) -> None:
+def store_batch(
+    batch: DataFrame, batch_id: int, store: MonitorStore, writer: str, preview_rows: int = 20, nonempty: bool = False
+) -> None:
     """Handle one micro-batch of graded readings: history, alerts, summary and console preview.
 
-    The batch is stamped, cached once and counted in one pass; an empty batch writes nothing and
-    a batch without alerts leaves the alerts table alone.
+    The history is written once, stamped with one processing time. The alerts and the counts are
+    then read back from that written partition, so the batch is parsed once, nothing is cached,
+    and the alerts table holds exactly the history's alert rows even if an executor is lost. An
+    empty batch writes nothing (``nonempty`` says the caller has already checked); a batch
+    without alerts leaves the alerts table alone.
     """
-    stamped = batch.withColumn("processed_at", F.current_timestamp()).select(*HISTORY_COLUMNS).persist()
-    try:
-        counts = stamped.agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(F.col("alertLevel").isin(list(ALERT_LEVELS))).alias("alerts"),
-        ).first()
-        readings, alerts = int(counts["readings"]), int(counts["alerts"])
-        if readings == 0:
-            return
-        write_batch(stamped, store.history, writer, batch_id)
-        if alerts:
-            alert_rows = filter_alerts(stamped)
-            write_batch(alert_rows, store.alerts, writer, batch_id)
-            preview = alert_preview(alert_rows, preview_rows)
-            print(f"batch {batch_id}: first alerts")
-            preview.show(preview_rows, truncate=False)
-        summary = batch.sparkSession.createDataFrame(
-            [(batch_id, readings, alerts)], "batch_id bigint, readings bigint, alerts bigint"
-        )
-        write_batch(summary, store.summaries, writer, batch_id)
-        print(f"batch {batch_id}: {readings} readings, {alerts} alerts")
-    finally:
-        stamped.unpersist()
+    if not nonempty and batch.isEmpty():
+        return
+    spark = batch.sparkSession
+    stamped = batch.withColumn("processed_at", F.current_timestamp()).select(*HISTORY_COLUMNS)
+    write_batch(stamped, store.history, writer, batch_id)
+    written = read_one_batch(spark, store.history, writer, batch_id).select(*HISTORY_COLUMNS)
+    counts = written.agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("alertLevel").isin(list(ALERT_LEVELS))).alias("alerts"),
+    ).first()
+    readings, alerts = int(counts["readings"]), int(counts["alerts"])
+    if alerts:
+        alert_rows = filter_alerts(written)
+        write_batch(alert_rows, store.alerts, writer, batch_id)
+        print(f"batch {batch_id}: first alerts")
+        alert_preview(alert_rows, preview_rows).show(preview_rows, truncate=False)
+    summary = spark.createDataFrame([(batch_id, readings, alerts)], "batch_id bigint, readings bigint, alerts bigint")
+    write_batch(summary, store.summaries, writer, batch_id)
+    print(f"batch {batch_id}: {readings} readings, {alerts} alerts")
+
+
+def store_raw_batch(raw: DataFrame, batch_id: int, store: MonitorStore, writer: str, preview_rows: int = 20) -> None:
+    """Handle one micro-batch of log rows: skip it cheaply when it holds no metric message, else
+    spread, parse, grade and store it."""
+    if raw.filter(F.col("topic").isin(list(METRIC_TOPICS.values()))).isEmpty():
+        return
+    store_batch(graded_stream(spread(raw)), batch_id, store, writer, preview_rows, nonempty=True)
 
 
 def start_monitor_store(
@@ -134,7 +143,7 @@ def start_monitor_store(
     source = start_after_first_start(spark, log_stream, checkpoint, starting)
     return (
         source.writeStream.queryName(f"monitor-store-{writer}")
-        .foreachBatch(lambda raw, batch_id: store_batch(graded_stream(spread(raw)), batch_id, store, writer, preview_rows))
+        .foreachBatch(lambda raw, batch_id: store_raw_batch(raw, batch_id, store, writer, preview_rows))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
@@ -143,9 +152,12 @@ def start_monitor_store(
 
 def publish_batch(raw: DataFrame, batch_id: int, log_path: str) -> None:
     """Grade one micro-batch of log rows and publish its alerts; without alerts, write nothing."""
+    if raw.filter(F.col("topic").isin(list(METRIC_TOPICS.values()))).isEmpty():
+        return
     messages = alert_messages(graded_stream(spread(raw))).persist()
     try:
-        if messages.isEmpty():
+        # One parallel pass fills the cache; the publish below then reads it.
+        if messages.count() == 0:
             return
         publish(messages, log_path, id_col="publish_id")
     finally:

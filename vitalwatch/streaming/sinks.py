@@ -56,6 +56,11 @@ def write_batch(
     )
 
 
+def read_one_batch(spark: SparkSession, path: str, writer: str, batch_id: int) -> DataFrame:
+    """The rows one micro-batch wrote at ``path`` (one partition folder)."""
+    return spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch_tag(writer, batch_id)}")
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All rows written by ``write_batch`` at ``path``, without the batch column.
 
