@@ -127,13 +127,14 @@ def upsert_device_registry(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header and no index column; cells with commas, quotes or line breaks are quoted.
 
     Text is written exactly: the writer's default trimming of surrounding spaces is turned off.
+    An existing ``path`` is an error unless ``mode`` says to overwrite it.
     """
     (
-        rows.write.mode("overwrite")
+        rows.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
