@@ -129,3 +129,13 @@ def test_table_stored_as_folder_streams_like_one_file(spark, sf001):
     metric_topics = ["patient.heartrate", "patient.temperature", "patient.oxygen", "patient.bloodpressure",
                      "patient.respiratoryrate"]
     assert sum(r.readings for r in got) == log.filter(F.col("topic").isin(metric_topics)).count()
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, sf001):
+    from vitalwatch.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="vitalwatch-cli-"), "counts")
+    main(["load_counts", sf001, "--output", out])
+    got = {r.table_name: r.row_count for r in spark.read.parquet(out).collect()}
+    assert set(got) == {"patient_roster", "device_roster", "replay_readings"}
+    assert got["replay_readings"] == spark.read.parquet(os.path.join(sf001, "replay_readings.parquet")).count()
