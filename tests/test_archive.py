@@ -134,3 +134,16 @@ def test_ingest_metadata_replaces_payload_fields(spark):
     assert docs[1].fields == {"metric": "OxygenLevel", "value": "NaN"}
     assert docs[1].kafka_topic == "patient.oxygen" and docs[1].collection == "oxygen"
     assert docs[2].fields == {"metric": "HeartRate", "value": "121.5"} and docs[2].collection == "alerts_warning"
+
+
+def test_repeated_messages_with_a_hot_copy(spark):
+    from vitalwatch.operators.archive import repeated_messages
+
+    # Made-up messages for the test: a third of all rows are one payload on one topic.
+    hot = b'{"metric": "HeartRate", "value": 200.0}'
+    rows = [(i, "patient.heartrate", hot) for i in range(1000)]
+    rows += [(1000 + i, "patient.oxygen", f'{{"n": {i}}}'.encode()) for i in range(1998)]
+    rows += [(5000, "patient.oxygen", hot), (5001, "patient.temperature", hot)]
+    log = spark.createDataFrame(rows, "publish_id bigint, topic string, payload binary").repartition(7)
+    got = sorted(tuple(r) for r in repeated_messages(log).collect())
+    assert got == [(0, "patient.heartrate", hot.decode(), 1000)]

@@ -90,12 +90,26 @@ def malformed_payloads(log: DataFrame) -> DataFrame:
 def repeated_messages(log: DataFrame) -> DataFrame:
     """Groups of identical payload bytes on one topic delivered at least twice.
 
-    The count and minimum are combined map-side, so a payload repeated a million times costs one
-    row per map task in the shuffle.
+    Most payloads are unique, so shuffling every payload's bytes to group them would move the
+    whole log. Instead a first aggregate shuffles only (topic, 64-bit hash, length) per message
+    to find candidate groups; only messages in a candidate group are then grouped by their exact
+    bytes. A hash collision can only add candidates, never lose a repeat, so the result is exact.
+    Counts and minima combine map-side in both steps, so a payload repeated a million times costs
+    one row per map task in each shuffle.
     """
+    rows = log.filter(F.col("payload").isNotNull() & (F.length("payload") > 0)).select(
+        "publish_id", "topic", "payload",
+        F.xxhash64("payload").alias("_hash"), F.length("payload").alias("_bytes"),
+    )
+    candidates = (
+        rows.groupBy("topic", "_hash", "_bytes")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") >= 2)
+        .drop("_copies")
+    )
+    repeated = rows.join(candidates, ["topic", "_hash", "_bytes"], "left_semi")
     return (
-        log.filter(F.col("payload").isNotNull() & (F.length("payload") > 0))
-        .groupBy("topic", "payload")
+        repeated.groupBy("topic", "payload")
         .agg(F.min("publish_id").alias("first_publish_id"), F.count(F.lit(1)).alias("deliveries"))
         .filter(F.col("deliveries") >= 2)
         .select("first_publish_id", "topic", decode_payload(F.col("payload")).alias("message"), "deliveries")
