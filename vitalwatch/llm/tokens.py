@@ -37,6 +37,9 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.stops = dict(zip(".,", self._encode([".", ","])))
+        small, capital, line = self._encode([" a", " A", "\n"])
+        #: Whether neither case nor a line feed before a word changes its ids.
+        self.folds = small == capital and not line
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -55,14 +58,18 @@ class TextEncoder:
         # A full stop or comma after a letter is a token of its own.
         stopped = {p for p in pieces if p[-1] in self.stops and p[-2:-1].isalpha()}
         words = (pieces - stopped).union(p[:-1] for p in stopped).difference(self.known)
+        folded = {w: w[w[0] == "\n" :].lower() for w in words if w.isascii()} if self.folds else {}
+        words = words.difference(folded).union(folded.values()).difference(self.known)
         plain = [w for w in words if w.isalpha()]
         new = {}
         for begin in range(0, len(plain), _JOINED):
             new.update(self._encode_plain(plain[begin : begin + _JOINED]))
         others = list(words.difference(new))
         new.update(zip(others, self._encode([w if w[0] == "\n" else f" {w}" for w in others])))
+        for w, plain_word in folded.items():
+            new[w] = new[plain_word] if plain_word in new else self.known[plain_word]
         for p in stopped:
-            new[p] = (new.get(p[:-1]) or self.known[p[:-1]]) + self.stops[p[-1]]
+            new[p] = (new[p[:-1]] if p[:-1] in new else self.known[p[:-1]]) + self.stops[p[-1]]
         return new
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
