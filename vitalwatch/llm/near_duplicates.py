@@ -6,8 +6,9 @@ similarity. A text stops once no later arrival can come first anywhere. Texts th
 band of slots are candidates, and count as linked if the exact Jaccard similarity of their shingle
 sets is high enough.
 
-Texts with the same shingles form one class, and only one of a class is compared. In each band, texts
-are compared with one leader instead of with each other; those that don't match it elect the next.
+Texts with the same shingles form one class, and only one of a class is compared. Texts that agree in
+a band are compared with one leader instead of with each other. Those unlike it, such as texts that
+merely share a common passage, are split by the bands that follow and compared again, until none is left.
 """
 
 from __future__ import annotations
@@ -141,28 +142,32 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     classes = signed.where("shingle_set is not null").groupBy("shingle_set").agg(
         F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands")
     )
-    keyed = classes.select("class_id", F.posexplode("bands").alias("band", "key")).select(
-        F.xxhash64("band", "key").alias("key"), F.col("class_id").alias("id")
+    keyed = stored(
+        classes.select(F.col("class_id").alias("id"), F.posexplode("bands").alias("band", "slots")), "shingle-bands"
     )
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(keyed.join(shared, "key"), "shingle-bands")
-    asked = members.select(F.col("id").alias("asked")).distinct()
-    sets = stored(
-        shingle_sets(docs.join(asked, docs["doc_id"] == asked["asked"], "left_semi"), width).dropDuplicates(["doc_id"]), "shingle-sets"
-    )
-    links = None
+    members, sets, links = keyed.select(F.xxhash64("band", "slots").alias("key"), "band", "id"), None, None
     while True:
-        # An order that doesn't follow the ids, so that a text seldom leads many bands by chance.
-        leaders = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("leader"))
-        led = members.join(leaders, "key").where("id <> leader")
+        # The order doesn't follow the ids, so that one text doesn't lead by chance in band after band.
+        first = F.min(F.struct(F.xxhash64("id"), "id"))["id"]
+        leaders = members.groupBy("key").agg(F.count("*").alias("n"), first.alias("leader")).where("n > 1").drop("n")
+        led = stored(members.join(leaders, "key").where("id <> leader"), "shingle-groups")
+        if led.isEmpty():
+            break
         pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+        if sets is None:
+            asked = pairs.select(F.explode(F.array("a", "b")).alias("asked")).distinct()
+            wanted = docs.join(asked, docs["doc_id"] == asked["asked"], "left_semi")
+            sets = stored(shingle_sets(wanted, width).dropDuplicates(["doc_id"]), "shingle-sets")
         found = stored(_similar(pairs, sets, least), "shingle-links")
         links = found if links is None else links.union(found)
-        members = stored(
-            led.join(found, (led["id"] == found["a"]) & (led["leader"] == found["b"]), "left_anti").select("key", "id"), "shingle-bands"
+        rest = led.join(found, (led["id"] == found["a"]) & (led["leader"] == found["b"]), "left_anti")
+        # Texts unlike their leader meet again only if they agree in one more band.
+        more = keyed.select(F.col("id").alias("of"), F.col("band").alias("next"), "slots")
+        members = rest.join(more, (F.col("id") == F.col("of")) & (F.col("next") > F.col("band"))).select(
+            F.xxhash64("key", "next", "slots").alias("key"), F.col("next").alias("band"), "id"
         )
-        if members.isEmpty():
-            break
+    if links is None:
+        links = keyed.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     groups = connected(links)
     class_of = signed.join(classes.select("shingle_set", "class_id"), "shingle_set", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
