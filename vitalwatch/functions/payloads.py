@@ -28,27 +28,38 @@ def decode_payload(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+#: Text in single quotes isn't JSON.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def in_list(text: Column) -> Column:
+    """The text as the first element of a JSON array, with an empty object after it.
+
+    Read as an array, that has two elements only if the text is exactly one JSON value: the reader
+    stops early at a closing bracket and fails at anything else that follows the value.
+    """
+    return F.concat(F.lit("["), text, F.lit(",{}]"))
+
+
 def _json_value_list(text: Column) -> Column:
-    # Wrapping the text in brackets and reading it as a JSON array gives exactly one element
-    # for a single valid JSON value (bare NaN allowed) and null or another size otherwise.
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.from_json(in_list(text), "array<string>", STRICT)
 
 
 def is_json_value(text: Column) -> Column:
     """True when the text is exactly one JSON value; bare NaN counts as a number."""
     # size() of a null array is null (or -1), so one reference to the parse is enough.
-    return F.coalesce(F.size(_json_value_list(text)) == 1, F.lit(False))
+    return F.coalesce(F.size(_json_value_list(text)) == 2, F.lit(False))
 
 
 def json_objects(text: Column) -> Column:
-    """The text in brackets read as a JSON array of objects (one parse).
+    """The text read as the first object of a JSON array of two (one parse).
 
-    It holds exactly one non-null map when the text is one JSON object (bare NaN allowed);
-    anything else gives null, an array of another size, or a null element. Keep it in its own
+    It holds exactly two maps when the text is one JSON object (bare NaN allowed); anything else
+    gives null, an array of another size, or a null element. Keep it in its own
     column and pass that column to ``single_object``: the optimizer then parses once, where an
     inline expression would be parsed once per reference.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return F.from_json(in_list(text), "array<map<string,string>>", STRICT)
 
 
 def single_object(objects: Column) -> Column:
@@ -57,7 +68,7 @@ def single_object(objects: Column) -> Column:
     Strings are unquoted and unescaped; any other value keeps its JSON text (numbers, nested
     objects, arrays). A JSON null value maps to null.
     """
-    fields = F.when(F.size(objects) == 1, F.try_element_at(objects, F.lit(1)))
+    fields = F.when(F.size(objects) == 2, F.try_element_at(objects, F.lit(1)))
     # The JSON reader re-emits non-finite numbers as quoted strings; restore the bare token.
     quoted = [F.lit(f'"{token}"') for token in NON_FINITE]
     return F.transform_values(

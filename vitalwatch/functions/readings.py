@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalwatch.functions.payloads import STRICT, in_list
 from vitalwatch.vocabulary import CRITICAL, GRADING_RULES, NORMAL, WARNING, GradingRule
 
 # A reading as sent on the metric topics, in wire order. Every field is nullable.
@@ -37,7 +38,8 @@ def parse_json_struct(text: Column, schema: T.StructType = READING_SCHEMA) -> Co
     object gives a struct of nulls (or a null struct). ``value`` accepts integers, decimals and bare
     NaN, narrowed to a 32-bit float.
     """
-    return F.from_json(text, schema)
+    values = F.from_json(in_list(text), T.ArrayType(schema), STRICT)
+    return F.when(F.size(values) == 2, F.get(values, F.lit(0)))
 
 
 def _below(value: Column, bound: float | None) -> Column | None:

@@ -49,8 +49,9 @@ def parse_iso_date(text: Column) -> Column:
 
 def _utc_day_and_micros(ts: Column) -> tuple[Column, Column]:
     micros = F.unix_micros(ts)
-    days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("bigint")
-    return days, micros - days * _MICROS_PER_DAY
+    of_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    # Whole days divide evenly; rounding takes off what the division of large doubles adds.
+    return F.round((micros - of_day) / F.lit(_MICROS_PER_DAY)).cast("bigint"), of_day
 
 
 def utc_date(ts: Column) -> Column:

@@ -19,6 +19,8 @@ from vitalwatch.operators.envelopes import (
 from vitalwatch.plans.common import graded_readings, graded_with_event_time, log_batch, parsed_readings
 from vitalwatch.session import run_folder
 from vitalwatch.sources.tables import read_table
+from vitalwatch.streaming.monitor import MonitorStore, read_history
+from vitalwatch.streaming.sinks import replace_table
 from vitalwatch.vocabulary import CRITICAL, CRITICAL_TOPIC, WARNING, WARNING_TOPIC
 
 
@@ -164,16 +166,15 @@ def regrade_history(spark: SparkSession, tables: str, store: str) -> None:
     The history is written once; the alerts table is derived from the written history, so both
     carry the same ``processed_at`` and a rerun leaves exactly one copy of each row.
     """
-    _history_rows(spark, tables).write.mode("overwrite").parquet(f"{store}/sensor_readings")
-    written = spark.read.parquet(f"{store}/sensor_readings")
-    filter_alerts(written).write.mode("overwrite").parquet(f"{store}/alerts")
+    replace_table(_history_rows(spark, tables), MonitorStore(store).history)
+    replace_table(filter_alerts(read_history(spark, store)), MonitorStore(store).alerts)
 
 
 def regrade_history_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Backfill: regrade the whole log into fresh history and alerts tables; return the history."""
     store = run_folder(spark, "backfill")
     regrade_history(spark, tables, store)
-    return spark.read.parquet(f"{store}/sensor_readings").select(*hist.HISTORY_COLUMNS)
+    return read_history(spark, store)
 
 
 def history_layout(spark: SparkSession, tables: str) -> DataFrame:
@@ -183,5 +184,5 @@ def history_layout(spark: SparkSession, tables: str) -> DataFrame:
     hist.write_history_layout(rows, path)
     cols = ("publish_id", "timestamp", "event_time", "patientId", "deviceId", "metric", "value", "unit",
             "alertLevel", "topic", "processed_at")
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(rows.schema).parquet(path).select(*cols)
 

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 # Raw message log: one row per delivered message.
 LOG_SCHEMA = T.StructType(
@@ -48,6 +49,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def file_stream(spark: SparkSession, schema: T.StructType) -> DataStreamReader:
+    """A stream reader that takes new files whatever their age, such as restored or copied ones."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession,
     root: str,
@@ -66,7 +72,7 @@ def stream_table(
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return stream_folder(spark, path, schema, max_files_per_trigger)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = file_stream(spark, schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
@@ -79,7 +85,7 @@ def stream_folder(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a folder of Parquet files, including ``key=value`` partition folders."""
-    reader = spark.readStream.schema(schema)
+    reader = file_stream(spark, schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

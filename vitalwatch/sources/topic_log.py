@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwatch.sources.files import path_exists
-from vitalwatch.sources.tables import LOG_SCHEMA, stream_folder
+from vitalwatch.sources.tables import LOG_SCHEMA, file_stream, stream_folder
 
 # Partitions per topic: metric topics have three, alert topics one.
 DEFAULT_PARTITIONS = 3
@@ -62,7 +62,7 @@ def stream_log(
     """
     if not topics:
         return stream_folder(spark, path, LOG_SCHEMA, max_files_per_trigger)
-    reader = spark.readStream.schema(LOG_SCHEMA).option("basePath", path)
+    reader = file_stream(spark, LOG_SCHEMA).option("basePath", path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{path}/topic={{{','.join(sorted(topics))}}}")

@@ -26,7 +26,14 @@ from vitalwatch.operators.history import HISTORY_COLUMNS, alert_preview
 from vitalwatch.sources.files import read_marker, write_marker
 from vitalwatch.sources.tables import spread
 from vitalwatch.sources.topic_log import publish
-from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, read_batches, read_one_batch, write_batch, writer_id
+from vitalwatch.streaming.sinks import (
+    DEFAULT_TRIGGER,
+    read_batches,
+    read_one_batch,
+    run_to_end,
+    write_batch,
+    writer_id,
+)
 from vitalwatch.vocabulary import ALERT_LEVELS, METRIC_TOPICS
 
 log = logging.getLogger(__name__)
@@ -69,23 +76,22 @@ def graded_stream(log_stream: DataFrame) -> DataFrame:
     return grade_readings(parse_metric_envelopes(log_stream))
 
 
-def start_after_first_start(spark: SparkSession, log_stream: DataFrame, checkpoint: str, starting: str) -> DataFrame:
-    """Apply the starting position of a subscription.
+def skip_earlier_messages(log_stream: DataFrame, checkpoint: str, starting: str) -> None:
+    """Apply the starting position of a subscription before its query starts.
 
-    ``earliest`` reads the whole log. ``latest`` skips every message published before the
-    query's first start: the first start records its time beside the checkpoint, and each restart
-    reuses that record, so a restart never skips messages that arrived while it was down.
+    ``earliest`` reads the whole log. ``latest`` lets the first start commit everything already there
+    to the checkpoint without storing it. What arrives later is read whatever its time stamps say,
+    and a restart never skips messages that arrived while the query was down.
     """
     if starting == "earliest":
-        return log_stream
+        return
     if starting != "latest":
         raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
-    marker = f"{checkpoint}.start"
-    start = read_marker(spark, marker)
-    if start is None:
-        start = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss.SSSSSS XXX")).first()[0]
-        write_marker(spark, marker, start)
-    return log_stream.filter(F.col("publish_ts") > F.to_timestamp(F.lit(start), "yyyy-MM-dd HH:mm:ss.SSSSSS XXX"))
+    spark, marker = log_stream.sparkSession, f"{checkpoint}.start"
+    if read_marker(spark, marker) is None:
+        skipping = log_stream.writeStream.foreachBatch(lambda batch, batch_id: None)
+        run_to_end(skipping.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        write_marker(spark, marker, "earlier messages skipped")
 
 
 def store_batch(
@@ -140,9 +146,9 @@ def start_monitor_store(
     spark = log_stream.sparkSession
     store = MonitorStore(store_root)
     writer = writer_id(spark, checkpoint)
-    source = start_after_first_start(spark, log_stream, checkpoint, starting)
+    skip_earlier_messages(log_stream, checkpoint, starting)
     return (
-        source.writeStream.queryName(f"monitor-store-{writer}")
+        log_stream.writeStream.queryName(f"monitor-store-{writer}")
         .foreachBatch(lambda raw, batch_id: store_raw_batch(raw, batch_id, store, writer, preview_rows))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
@@ -176,9 +182,9 @@ def start_alert_publisher(
     Delivery is at least once: a batch retried after a crash may publish its messages again.
     """
     spark = log_stream.sparkSession
-    source = start_after_first_start(spark, log_stream, checkpoint, starting)
+    skip_earlier_messages(log_stream, checkpoint, starting)
     return (
-        source.writeStream.queryName(f"monitor-alert-publisher-{writer_id(spark, checkpoint)}")
+        log_stream.writeStream.queryName(f"monitor-alert-publisher-{writer_id(spark, checkpoint)}")
         .foreachBatch(lambda df, batch_id: publish_batch(df, batch_id, log_path))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))

@@ -56,11 +56,23 @@ def write_batch(
     )
 
 
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Replace all batches at ``path`` by one that holds ``rows``; later batches are added beside it."""
+    rows.withColumn(BATCH_COLUMN, F.lit("backfill")).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(path)
+
+
 def read_one_batch(spark: SparkSession, path: str, writer: str, batch_id: int) -> DataFrame:
     """The rows one micro-batch wrote at ``path`` (one partition folder)."""
     return spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch_tag(writer, batch_id)}")
 
 
+def _tagged(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """A table of batches; the schema also holds where only empty batches were written."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])).parquet(path)
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All rows written by ``write_batch`` at ``path``, without the batch column.
 
@@ -69,7 +81,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     """
     if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    return _tagged(spark, path, schema).drop(BATCH_COLUMN)
 
 
 def read_latest_updates(
@@ -82,7 +94,7 @@ def read_latest_updates(
     """
     if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(path)
+    updates = _tagged(spark, path, schema)
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     return updates.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
