@@ -31,6 +31,13 @@ LEAST_SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 5
 
+#: Bands that may split a group further. Texts at the least similarity agree in a third of all bands, so
+#: with three they meet as often in each round; less similar ones meet ever less, and the rounds end.
+BANDS_AHEAD = 3
+
+#: Up to this many texts that agree in a band are compared each with each.
+SMALL_GROUP = 8
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_CHARS = 3_000_000  # text hashed at a time
 
@@ -149,21 +156,25 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     while True:
         # The order doesn't follow the ids, so that one text doesn't lead by chance in band after band.
         first = F.min(F.struct(F.xxhash64("id"), "id"))["id"]
-        leaders = members.groupBy("key").agg(F.count("*").alias("n"), first.alias("leader")).where("n > 1").drop("n")
+        leaders = members.groupBy("key").agg(F.count("*").alias("n"), first.alias("leader")).where("n > 1")
         led = stored(members.join(leaders, "key").where("id <> leader"), "shingle-groups")
         if led.isEmpty():
             break
-        pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+        # In a small group every two texts are compared, which settles it.
+        small = led.where(F.col("n") <= SMALL_GROUP).groupBy("key", "leader").agg(F.collect_set("id").alias("ids"))
+        each = small.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a > b")
+        pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).union(each).distinct()
         if sets is None:
             asked = pairs.select(F.explode(F.array("a", "b")).alias("asked")).distinct()
             wanted = docs.join(asked, docs["doc_id"] == asked["asked"], "left_semi")
             sets = stored(shingle_sets(wanted, width).dropDuplicates(["doc_id"]), "shingle-sets")
         found = stored(_similar(pairs, sets, least), "shingle-links")
         links = found if links is None else links.union(found)
-        rest = led.join(found, (led["id"] == found["a"]) & (led["leader"] == found["b"]), "left_anti")
+        rest = led.where(F.col("n") > SMALL_GROUP).join(found, (F.col("id") == found["a"]) & (F.col("leader") == found["b"]), "left_anti")
         # Texts unlike their leader meet again only if they agree in one more band.
         more = keyed.select(F.col("id").alias("of"), F.col("band").alias("next"), "slots")
-        members = rest.join(more, (F.col("id") == F.col("of")) & (F.col("next") > F.col("band"))).select(
+        ahead = F.col("next").between(F.col("band") + 1, F.col("band") + BANDS_AHEAD)
+        members = rest.join(more, (F.col("id") == F.col("of")) & ahead).select(
             F.xxhash64("key", "next", "slots").alias("key"), F.col("next").alias("band"), "id"
         )
     if links is None:
