@@ -36,7 +36,7 @@ BAND_SLOTS = 5
 BANDS_AHEAD = 3
 
 #: Up to this many texts that agree in a band are compared each with each.
-SMALL_GROUP = 8
+SMALL_GROUP = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_CHARS = 3_000_000  # text hashed at a time
