@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vitalwatch.plans import archiving, monitoring, registries, replaying, streams
+from vitalwatch.plans import archiving, bedside, monitoring, registries, replaying, streams
 
 JOBS = {
     # Parsing and grading
@@ -32,6 +32,14 @@ JOBS = {
     "patient_latest_k": monitoring.patient_latest_k,
     "latest_vitals_per_patient": monitoring.latest_vitals_per_patient,
     "alert_preview": monitoring.alert_preview,
+    # Bedside and wards
+    "alert_burst_suppression": bedside.alert_burst_suppression,
+    "alert_episodes": bedside.alert_episodes,
+    "alert_vitals_snapshot": bedside.alert_vitals_snapshot,
+    "daily_vital_trends": bedside.daily_vital_trends,
+    "patient_registry_enrichment": bedside.patient_registry_enrichment,
+    "patient_status_board": bedside.patient_status_board,
+    "ward_alert_counts": bedside.ward_alert_counts,
     # Streaming
     "monitor_store_stream": streams.monitor_store_stream,
     "alerts_history": streams.alerts_history,
