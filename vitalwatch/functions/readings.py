@@ -30,6 +30,10 @@ ALERT_FIELDS = ("patientId", "deviceId", "metric", "value", "unit", "alertLevel"
 ALERT_SCHEMA = T.StructType([READING_SCHEMA[name] for name in ALERT_FIELDS])
 
 
+# Strings that Spark's JSON reader takes for a non-finite number.
+_NON_FINITE_STRINGS = ("NaN", "INF", "+INF", "-INF", "Infinity", "+Infinity", "-Infinity")
+
+
 def parse_json_struct(text: Column, schema: T.StructType = READING_SCHEMA) -> Column:
     """Permissive parse of a JSON object against a fixed schema.
 
@@ -39,7 +43,14 @@ def parse_json_struct(text: Column, schema: T.StructType = READING_SCHEMA) -> Co
     NaN, narrowed to a 32-bit float.
     """
     values = F.from_json(in_list(text), T.ArrayType(schema), STRICT)
-    return F.when(F.size(values) == 2, F.get(values, F.lit(0)))
+    parsed = F.when(F.size(values) == 2, F.get(values, F.lit(0)))
+    # The reader takes quoted "NaN" and the like for numbers. Read as text, they lack the quotes that it
+    # puts around bare ones. Only payloads with such a value are read again.
+    as_text = F.get(F.from_json(in_list(text), "array<struct<value:string>>", STRICT), F.lit(0))["value"]
+    number = lambda value: F.when(
+        ~(F.isnan(value) | (F.abs(value) == float("inf"))) | ~as_text.isin(*_NON_FINITE_STRINGS), value
+    )
+    return F.get(F.transform(F.array(parsed), lambda row: row.withField("value", number(row["value"]))), F.lit(0))
 
 
 def _below(value: Column, bound: float | None) -> Column | None:

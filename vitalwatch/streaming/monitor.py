@@ -28,6 +28,7 @@ from vitalwatch.sources.tables import spread
 from vitalwatch.sources.topic_log import publish
 from vitalwatch.streaming.sinks import (
     DEFAULT_TRIGGER,
+    compact_table,
     read_batches,
     read_one_batch,
     run_to_end,
@@ -230,3 +231,9 @@ def read_alerts(spark: SparkSession, store_root: str) -> DataFrame:
 def read_summaries(spark: SparkSession, store_root: str) -> DataFrame:
     """Per non-empty micro-batch: its id, readings and alerts."""
     return read_batches(spark, MonitorStore(store_root).summaries, SUMMARY_SCHEMA).select("batch_id", "readings", "alerts")
+
+
+def compact_store(spark: SparkSession, store_root: str) -> None:
+    """Rewrite the history and alerts tables into few, large files; the monitor can go on afterwards."""
+    for path in (MonitorStore(store_root).history, MonitorStore(store_root).alerts):
+        compact_table(spark, path, HISTORY_SCHEMA)

@@ -17,6 +17,9 @@ from vitalwatch.sources.files import path_exists, read_marker, write_marker
 
 BATCH_COLUMN = "batch"
 
+# Compacted batches, and the folder that lists which batches each of them replaced.
+_COMPACTED, _REPLACED = "compacted-", "_replaced"
+
 # The monitor's trigger: a micro-batch every ten seconds.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -67,10 +70,39 @@ def read_one_batch(spark: SparkSession, path: str, writer: str, batch_id: int) -
 
 
 def _tagged(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    """A table of batches; the schema also holds where only empty batches were written."""
+    """A table of batches, without those that a compaction replaced or has not finished.
+
+    The schema also holds where only empty batches were written.
+    """
     if schema is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])).parquet(path)
+        rows = spark.read.parquet(path)
+    else:
+        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])).parquet(path)
+    batch, done = F.col(BATCH_COLUMN), []
+    if path_exists(spark, f"{path}/{_REPLACED}"):
+        done = spark.read.schema("compacted string, replaced string").parquet(f"{path}/{_REPLACED}").collect()
+    finished = ~batch.startswith(_COMPACTED) | batch.isin([r["compacted"] for r in done])
+    return rows.where(finished & ~batch.isin([r["replaced"] for r in done]))
+
+
+def compact_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Rewrite all batches at ``path`` as one batch of few, large files (``advisoryPartitionSizeInBytes`` each).
+
+    Readers turn to the new batch at the moment when the list of those it replaces appears, so a compaction
+    that stops midway changes nothing. The replaced folders stay, hidden from readers, until the table is
+    replaced. A micro-batch that is retried afterwards stays hidden too, since the new batch holds its rows.
+    """
+    if not path_exists(spark, path):
+        return
+    live = _tagged(spark, path, schema)
+    batches = [r[0] for r in live.select(BATCH_COLUMN).distinct().collect()]
+    if len(batches) < 2:
+        return
+    name = f"{_COMPACTED}{uuid.uuid4().hex[:12]}"
+    rows = live.where(F.col(BATCH_COLUMN).isin(batches)).drop(BATCH_COLUMN).hint("rebalance")
+    rows.withColumn(BATCH_COLUMN, F.lit(name)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
+    replaced = spark.createDataFrame([(name, b) for b in batches], "compacted string, replaced string")
+    replaced.coalesce(1).write.mode("append").parquet(f"{path}/{_REPLACED}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
