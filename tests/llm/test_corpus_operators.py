@@ -89,6 +89,13 @@ def test_near_copies_join_and_others_stay(spark):
     assert group == {0: 0, 1: 0, 2: 0, **{i: i for i in range(3, 43)}}
 
 
+def test_near_copies_among_many_texts_with_one_passage(spark):
+    passage = words(6, 100)
+    texts = [f"{passage} {words(s, 60)}" for s in range(100, 160)]
+    found = near_duplicates.near_duplicates(table(spark, [*texts, *[f"{t} one more" for t in texts]]))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 60 for i in range(120)}
+
+
 def test_mix_meets_targets(spark):
     docs = [(i, words(i, 20 + i % 50), "en", f"s{i % 4}", 0) for i in range(800)]
     rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")).collect()

@@ -137,6 +137,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """``members`` (key, id) of groups of two and more, with the group's size ``n`` and its ``leader``."""
+    # The order doesn't follow the ids, so that one text doesn't lead by chance in band after band.
+    first = F.min(F.struct(F.xxhash64("id"), "id"))["id"]
+    leaders = members.groupBy("key").agg(F.count("*").alias("n"), first.alias("leader")).where("n > 1")
+    return members.join(leaders, "key")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Group of each document: (doc_id, class_id, component_id, kept), one row per doc_id.
 
@@ -149,15 +157,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     classes = signed.where("shingle_set is not null").groupBy("shingle_set").agg(
         F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands")
     )
-    keyed = stored(
-        classes.select(F.col("class_id").alias("id"), F.posexplode("bands").alias("band", "slots")), "shingle-bands"
+    keyed = classes.select(F.col("class_id").alias("id"), F.posexplode("bands").alias("band", "slots")).withColumn(
+        "key", F.xxhash64("band", "slots")
     )
-    members, sets, links = keyed.select(F.xxhash64("band", "slots").alias("key"), "band", "id"), None, None
+    # A band that no other text shares can neither find a pair nor split a group.
+    shared = stored(_with_leaders(keyed), "shingle-bands")
+    grouped, sets, links = shared.drop("slots"), None, None
     while True:
-        # The order doesn't follow the ids, so that one text doesn't lead by chance in band after band.
-        first = F.min(F.struct(F.xxhash64("id"), "id"))["id"]
-        leaders = members.groupBy("key").agg(F.count("*").alias("n"), first.alias("leader")).where("n > 1")
-        led = stored(members.join(leaders, "key").where("id <> leader"), "shingle-groups")
+        led = grouped.where("id <> leader")
         if led.isEmpty():
             break
         # In a small group every two texts are compared, which settles it.
@@ -172,13 +179,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
         links = found if links is None else links.union(found)
         rest = led.where(F.col("n") > SMALL_GROUP).join(found, (F.col("id") == found["a"]) & (F.col("leader") == found["b"]), "left_anti")
         # Texts unlike their leader meet again only if they agree in one more band.
-        more = keyed.select(F.col("id").alias("of"), F.col("band").alias("next"), "slots")
+        more = shared.select(F.col("id").alias("of"), F.col("band").alias("next"), "slots")
         ahead = F.col("next").between(F.col("band") + 1, F.col("band") + BANDS_AHEAD)
         members = rest.join(more, (F.col("id") == F.col("of")) & ahead).select(
             F.xxhash64("key", "next", "slots").alias("key"), F.col("next").alias("band"), "id"
         )
+        grouped = stored(_with_leaders(members), "shingle-groups")
     if links is None:
-        links = keyed.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        links = shared.select(F.col("id").alias("a"), F.col("id").alias("b"))
     groups = connected(links)
     class_of = signed.join(classes.select("shingle_set", "class_id"), "shingle_set", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
