@@ -137,4 +137,5 @@ def test_export_readings_csv_is_in_line_order_and_reads_back(spark, tables):
             reader = csv.reader(fh)
             assert next(reader) == ["timestamp", "patientId", "deviceId", "metric", "value", "unit", "alertLevel"]
             seen.extend(row for row in reader)
-    assert len(seen) == len(src)
+    wanted = [tuple(x or "" for i, x in enumerate(src[n][1:]) if i != 4) for n in sorted(src)]
+    assert [tuple(x for i, x in enumerate(row) if i != 4) for row in seen] == wanted

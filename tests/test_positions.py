@@ -18,7 +18,7 @@ def test_numbering_matches_brute_force_with_hot_group(spark):
         t = None if i % 13 == 0 else rng.randrange(50)
         rows.append((key, t, i))
     df = spark.createDataFrame(rows, "k string, t int, id bigint")
-    got = number_rows(df, ["k"], [F.col("t").desc_nulls_last(), F.col("id").desc()], num_partitions=7)
+    got = number_rows(df, ["k"], -F.floor(F.coalesce("t", F.lit(-10)) / 10), [F.col("t").desc_nulls_last(), F.col("id").desc()])
     got = {r.id: r.position for r in got.collect()}
 
     expected = {}
@@ -36,7 +36,7 @@ def test_global_numbering_is_gap_free(spark):
     ids = list(range(0, 30000, 3))
     random.Random(1).shuffle(ids)
     df = spark.createDataFrame([(i,) for i in ids], "line_no bigint").repartition(5)
-    got = number_rows(df, [], [F.col("line_no").asc()], name="seq", start=0, num_partitions=6)
+    got = number_rows(df, [], F.floor(F.col("line_no") / 1000), [F.col("line_no").asc()], name="seq", start=0)
     assert sorted((r.line_no, r.seq) for r in got.collect()) == [(v, n) for n, v in enumerate(sorted(ids))]
 
 

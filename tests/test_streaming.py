@@ -88,7 +88,7 @@ def test_alert_publisher_messages(spark, split_log):
     path, log = split_log
     root = tempfile.mkdtemp(prefix="vitalwatch-publish-")
     run_to_end(mon.start_alert_publisher(_stream(spark, path), f"{root}/out", f"{root}/ckpt", ONCE, starting="earliest"))
-    sent = spark.read.parquet(f"{root}/out").selectExpr("publish_id", "topic", "cast(payload as string) as m").collect()
+    sent = spark.read.parquet(f"{root}/out").selectExpr("source_id as publish_id", "topic", "cast(payload as string) as m").collect()
     alerts = {r.publish_id: r for r in filter_alerts(grade_readings(parse_metric_envelopes(log))).collect()}
     assert len(sent) == len(alerts)
     for r in sent:

@@ -1,70 +1,35 @@
 """Gap-free row numbering that never funnels one group, or the whole table, into one task.
 
-``Window.partitionBy(key).orderBy(...)`` with ``row_number`` sends every row of a key to a single
-task, and a global ``row_number`` sends the whole table there. A patient holding a third of the log
-would then be sorted by one core. Instead the rows are range-partitioned on the group key *and* the
-order, so a hot group spans several balanced partitions; each partition numbers its rows locally,
-and a small table of per-(partition, group) counts gives each piece its starting offset.
+``row_number`` over a whole group sorts every row of it in a single task. Here each group is cut into
+buckets that follow its order, such as the hours of a patient's readings. Rows are numbered within
+their bucket, and the sizes of the earlier buckets are added. The rows are shuffled once, by bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalwatch.session import ensure_checkpoint_dir
-
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index within its partition here.
-
 
 def number_rows(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    name: str = "position",
-    start: int = 1,
-    num_partitions: int | None = None,
+    df: DataFrame, group_cols: Sequence[str], bucket: Column, order: Sequence[Column], name: str = "position", start: int = 1
 ) -> DataFrame:
     """Add ``name``: ``start``, ``start + 1``, ... within each group of ``group_cols`` by ``order``.
 
-    ``order`` must be a total order within each group (end it with a unique column), otherwise
-    the numbering of ties depends on the run. Null group keys form their own group. With no group
-    columns the numbering runs over the whole DataFrame.
+    ``bucket`` must rise with ``order``: all rows of a smaller bucket come before those of a larger
+    one. ``order`` must be a total order within a bucket (end it with a unique column), otherwise the
+    numbering of ties depends on the run. Null group keys form their own group. With no group columns
+    the numbering runs over the whole DataFrame.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-    tagged = ranged.withColumn("_vw_part", F.spark_partition_id()).withColumn(
-        "_vw_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    # Range bounds come from a random sample, so two evaluations could cut the data differently.
-    # A reliable checkpoint in the shared folder fixes one cut for both uses below and also means
-    # a lost executor never forces the sort to be redone.
-    ensure_checkpoint_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
-
-    # At most (groups + partitions) rows: one per piece of a group inside a partition.
-    pieces = tagged.groupBy("_vw_part", *group_cols).agg(
-        F.min("_vw_local").alias("_vw_first"), F.count(F.lit(1)).alias("_vw_n")
-    )
-    earlier = Window.partitionBy(*group_cols).orderBy("_vw_part").rowsBetween(
+    # A struct is equal to another with nulls in the same places, so rows without a key join too.
+    keyed = df.withColumn("_piece", F.struct(*group_cols, bucket.alias("_bucket")))
+    sizes = keyed.groupBy("_piece").agg(F.count("*").alias("_size"))
+    earlier = Window.partitionBy(*[f"_piece.{c}" for c in group_cols]).orderBy("_piece._bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    pieces = pieces.withColumn("_vw_before", F.coalesce(F.sum("_vw_n").over(earlier), F.lit(0)))
-    pieces = pieces.select(
-        F.col("_vw_part").alias("_vw_piece_part"),
-        *[F.col(c).alias(f"_vw_key_{i}") for i, c in enumerate(group_cols)],
-        "_vw_first",
-        "_vw_before",
-    )
-
-    conditions = [tagged["_vw_part"] == pieces["_vw_piece_part"]] + [
-        tagged[c].eqNullSafe(pieces[f"_vw_key_{i}"]) for i, c in enumerate(group_cols)
-    ]
-    joined = tagged.join(pieces, reduce(lambda a, b: a & b, conditions), "inner")
-    position = F.lit(start) + F.col("_vw_before") + F.col("_vw_local") - F.col("_vw_first")
-    return joined.select(*df.columns, position.cast("bigint").alias(name))
+    before = sizes.select("_piece", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_piece").orderBy(*order))
+    position = F.col("_before") + F.col("_inside") + F.lit(start - 1)
+    return keyed.withColumn("_inside", inside).join(before, "_piece").select(*df.columns, position.cast("bigint").alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalwatch.plans.common import log_stream
 from vitalwatch.session import run_folder
-from vitalwatch.sources.topic_log import read_log
+from vitalwatch.sources.topic_log import DERIVED_LOG_SCHEMA, read_log
 from vitalwatch.streaming import aggregates as agg
 from vitalwatch.streaming import archive as arch
 from vitalwatch.streaming import monitor as mon
@@ -52,8 +52,8 @@ def monitor_alert_publish_stream(spark: SparkSession, tables: str) -> DataFrame:
         log_stream(spark, tables), f"{root}/log", f"{root}/checkpoints/publish", RUN_ONCE, starting="earliest"
     )
     run_to_end(query)
-    published = read_log(spark, f"{root}/log")
-    return published.selectExpr("publish_id", "topic", "cast(payload as string) as message")
+    published = read_log(spark, f"{root}/log", DERIVED_LOG_SCHEMA)
+    return published.selectExpr("source_id as publish_id", "topic", "cast(payload as string) as message")
 
 
 def _run_update_table(spark: SparkSession, aggregate: DataFrame, name: str, keys: list[str]) -> DataFrame:

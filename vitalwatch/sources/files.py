@@ -82,25 +82,30 @@ def read_devices_csv(spark: SparkSession, path: str) -> DataFrame | None:
     return read_csv_text(spark, path, DEVICE_FILE_SCHEMA)
 
 
+def number_file_lines(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: each row's zero-based position in the files that ``rows`` were just read from.
+
+    Files follow each other by their part number, then by name; one without a number comes first.
+    """
+    number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1)
+    placed = rows.withColumns({
+        "_file": F.struct(number.try_cast("bigint").alias("part"), F.input_file_name().alias("path")),
+        "_row": F.monotonically_increasing_id(),
+    })
+    # The upper bits of the row id name the part of the file that one task read.
+    bucket = F.struct("_file", F.shiftright("_row", 33).alias("split"))
+    return number_rows(placed, [], bucket, [F.col("_row").asc()], name=name, start=0).drop("_file", "_row")
+
+
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame | None:
     """The readings file with a fixed schema, or None when it is missing.
 
     File order is not kept by a distributed read, so the file must carry its order: readings
     written by ``export_readings_csv`` are sorted by line, and this reader numbers them by their
-    position in the file (file name, then offset within it) as ``line_no``.
+    position in the file (part number, then offset within it) as ``line_no``. Quoted cells may hold
+    line breaks, so each file is read by one task: write a large log as many part files.
     """
-    if not path_exists(spark, path):
-        log.warning("readings file not found, nothing sent: %s", path)
+    rows = read_csv_text(spark, path, READINGS_CSV_SCHEMA)
+    if rows is None:
         return None
-    rows = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(READINGS_CSV_SCHEMA)
-        .csv(path)
-        .withColumn("_file", F.input_file_name())
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
-    numbered = number_rows(rows, [], [F.col("_file").asc(), F.col("_row").asc()], name="line_no", start=0)
-    return numbered.select("line_no", *[f.name for f in READINGS_CSV_SCHEMA.fields])
+    return number_file_lines(rows, "line_no").select("line_no", *[f.name for f in READINGS_CSV_SCHEMA.fields])

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+INPUT_PARTITIONS = "spark.vitalwatch.inputPartitions"
+
 # Raw message log: one row per delivered message.
 LOG_SCHEMA = T.StructType(
     [
@@ -92,12 +94,10 @@ def stream_folder(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over every core before per-row parsing work.
+    """``df`` dealt over as many partitions as the session's ``spark.vitalwatch.inputPartitions`` says.
 
-    A large log arrives in many files, row groups or topic partitions and is already split far
-    wider than the cluster; this only acts when the input yields fewer partitions than there are
-    cores (a small log written as one row group), where a round-robin shuffle of it is cheaper than
-    parsing it on one or two cores.
+    Unset, the input keeps the splits it was read in, which suits any log of many files. The setting
+    helps where a log is one row group, which a single core would otherwise parse.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

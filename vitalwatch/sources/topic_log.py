@@ -8,10 +8,11 @@ every file.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalwatch.sources.files import path_exists
 from vitalwatch.sources.tables import LOG_SCHEMA, file_stream, stream_folder
@@ -20,12 +21,15 @@ from vitalwatch.sources.tables import LOG_SCHEMA, file_stream, stream_folder
 DEFAULT_PARTITIONS = 3
 ALERT_TOPIC_PARTITIONS = 1
 
+#: Log rows that name the message they were made from.
+DERIVED_LOG_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("source_id", T.LongType())])
+
 
 def publish(messages: DataFrame, path: str, id_col: str = "publish_id", clock: Column | None = None) -> None:
     """Append ``messages`` (``topic``, ``message`` text, an id column) to the log at ``path``.
 
     Messages carry no key, so each lands on a partition chosen from its id. The offset is the id
-    itself: unique within a partition, increasing, not dense.
+    itself: unique within a partition, not dense. A ``source_id`` column is kept beside the message.
     """
     clock = F.current_timestamp() if clock is None else clock
     parts = F.when(F.col("topic").startswith("patient.alerts."), F.lit(ALERT_TOPIC_PARTITIONS)).otherwise(
@@ -38,15 +42,25 @@ def publish(messages: DataFrame, path: str, id_col: str = "publish_id", clock: C
         F.col(id_col).cast("bigint").alias("log_offset"),
         clock.alias("publish_ts"),
         F.encode(F.col("message"), "UTF-8").alias("payload"),
+        *[c for c in messages.columns if c == "source_id"],
     )
     rows.write.mode("append").partitionBy("topic").parquet(path)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+#: Sends rows that hold at least ``topic`` and ``message``.
+Send = Callable[[DataFrame], None]
+
+
+def sender(target: str | Send) -> Send:
+    """``target`` itself, or a function that appends to the log folder of that name."""
+    return target if callable(target) else lambda messages: publish(messages, target)
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType = LOG_SCHEMA) -> DataFrame:
     """Batch read of the whole log; a log nothing was published to yet reads as empty."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_log(

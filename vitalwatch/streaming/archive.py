@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalwatch.operators.archive import archive_log_line, parse_documents, route_archive, tag_ingest
 from vitalwatch.sources.tables import spread
-from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, read_batches, write_batch, writer_id
+from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, CopyTo, batch_tag, read_batches, write_batch, writer_id
 
 DOCUMENT_COLUMNS = ("publish_id", "collection", "kafka_topic", "raw", "is_object", "fields", "received_at")
 DOCUMENT_SCHEMA = T.StructType(
@@ -53,15 +53,19 @@ def archive_documents(log: DataFrame) -> DataFrame:
     return tag_ingest(parse_documents(route_archive(log)))
 
 
-def store_batch(raw: DataFrame, batch_id: int, store: ArchiveStore, writer: str) -> None:
+def store_batch(raw: DataFrame, batch_id: int, store: ArchiveStore, writer: str, copy_to: CopyTo | None = None) -> None:
     """Route, parse and tag one micro-batch of log rows; write its documents with audit lines.
 
-    One write, one parse: nothing is cached and nothing is computed twice.
+    One write, one parse: nothing is cached and nothing is computed twice. ``copy_to`` then gets the
+    written documents.
     """
     if raw.isEmpty():
         return
     docs = archive_documents(spread(raw)).withColumn("line", archive_log_line(F.col("kafka_topic")))
     write_batch(docs.select(*DOCUMENT_COLUMNS, "line"), store.documents, writer, batch_id, partition_by=("collection",))
+    if copy_to:
+        written = read_batches(raw.sparkSession, store.documents, STORED_SCHEMA, batch_tag(writer, batch_id))
+        copy_to("documents", written, batch_id)
 
 
 def start_archive(
@@ -69,15 +73,19 @@ def start_archive(
     store_root: str,
     group: str = "archive",
     trigger: dict | None = None,
+    copy_to: CopyTo | None = None,
 ) -> StreamingQuery:
-    """Start archiving from the earliest message; a named group resumes from its own position."""
+    """Start archiving from the earliest message; a named group resumes from its own position.
+
+    ``copy_to(table, rows, batch_id)`` can write each batch to another store as well.
+    """
     spark = log_stream.sparkSession
     store = ArchiveStore(store_root)
     checkpoint = store.checkpoint(group)
     writer = writer_id(spark, checkpoint)
     return (
         log_stream.writeStream.queryName(f"archive-{group}")
-        .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, store, writer))
+        .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, store, writer, copy_to))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()

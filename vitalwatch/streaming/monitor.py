@@ -25,9 +25,10 @@ from vitalwatch.functions.readings import READING_SCHEMA
 from vitalwatch.operators.history import HISTORY_COLUMNS, alert_preview
 from vitalwatch.sources.files import read_marker, write_marker
 from vitalwatch.sources.tables import spread
-from vitalwatch.sources.topic_log import publish
+from vitalwatch.sources.topic_log import Send, sender
 from vitalwatch.streaming.sinks import (
     DEFAULT_TRIGGER,
+    CopyTo,
     compact_table,
     read_batches,
     read_one_batch,
@@ -96,7 +97,8 @@ def skip_earlier_messages(log_stream: DataFrame, checkpoint: str, starting: str)
 
 
 def store_batch(
-    batch: DataFrame, batch_id: int, store: MonitorStore, writer: str, preview_rows: int = 20, nonempty: bool = False
+    batch: DataFrame, batch_id: int, store: MonitorStore, writer: str, preview_rows: int = 20, nonempty: bool = False,
+    copy_to: CopyTo | None = None,
 ) -> None:
     """Handle one micro-batch of graded readings: history, alerts, summary and console preview.
 
@@ -104,7 +106,7 @@ def store_batch(
     then read back from that written partition, so the batch is parsed once, nothing is cached,
     and the alerts table holds exactly the history's alert rows even if an executor is lost. An
     empty batch writes nothing (``nonempty`` says the caller has already checked); a batch
-    without alerts leaves the alerts table alone.
+    without alerts leaves the alerts table alone. ``copy_to`` then gets the written rows of each table.
     """
     if not nonempty and batch.isEmpty():
         return
@@ -112,6 +114,8 @@ def store_batch(
     stamped = batch.withColumn("processed_at", F.current_timestamp()).select(*HISTORY_COLUMNS)
     write_batch(stamped, store.history, writer, batch_id)
     written = read_one_batch(spark, store.history, writer, batch_id).select(*HISTORY_COLUMNS)
+    if copy_to:
+        copy_to("sensor_readings", written, batch_id)
     counts = written.agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("alertLevel").isin(list(ALERT_LEVELS))).alias("alerts"),
@@ -120,6 +124,8 @@ def store_batch(
     if alerts:
         alert_rows = filter_alerts(written)
         write_batch(alert_rows, store.alerts, writer, batch_id)
+        if copy_to:
+            copy_to("alerts", alert_rows, batch_id)
         print(f"batch {batch_id}: first alerts")
         alert_preview(alert_rows, preview_rows).show(preview_rows, truncate=False)
     summary = spark.createDataFrame([(batch_id, readings, alerts)], "batch_id bigint, readings bigint, alerts bigint")
@@ -127,12 +133,14 @@ def store_batch(
     print(f"batch {batch_id}: {readings} readings, {alerts} alerts")
 
 
-def store_raw_batch(raw: DataFrame, batch_id: int, store: MonitorStore, writer: str, preview_rows: int = 20) -> None:
+def store_raw_batch(
+    raw: DataFrame, batch_id: int, store: MonitorStore, writer: str, preview_rows: int = 20, copy_to: CopyTo | None = None
+) -> None:
     """Handle one micro-batch of log rows: skip it cheaply when it holds no metric message, else
     spread, parse, grade and store it."""
     if raw.filter(F.col("topic").isin(list(METRIC_TOPICS.values()))).isEmpty():
         return
-    store_batch(graded_stream(spread(raw)), batch_id, store, writer, preview_rows, nonempty=True)
+    store_batch(graded_stream(spread(raw)), batch_id, store, writer, preview_rows, nonempty=True, copy_to=copy_to)
 
 
 def start_monitor_store(
@@ -142,51 +150,64 @@ def start_monitor_store(
     trigger: dict | None = None,
     starting: str = "latest",
     preview_rows: int = 20,
+    copy_to: CopyTo | None = None,
 ) -> StreamingQuery:
-    """Start the storage query: every graded reading to history, alerts to the alerts table."""
+    """Start the storage query: every graded reading to history, alerts to the alerts table.
+
+    ``copy_to(table, rows, batch_id)`` can write each batch to another store as well, such as a
+    database. A batch retried after a crash comes again under the same id.
+    """
     spark = log_stream.sparkSession
     store = MonitorStore(store_root)
     writer = writer_id(spark, checkpoint)
     skip_earlier_messages(log_stream, checkpoint, starting)
     return (
         log_stream.writeStream.queryName(f"monitor-store-{writer}")
-        .foreachBatch(lambda raw, batch_id: store_raw_batch(raw, batch_id, store, writer, preview_rows))
+        .foreachBatch(lambda raw, batch_id: store_raw_batch(raw, batch_id, store, writer, preview_rows, copy_to))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
-def publish_batch(raw: DataFrame, batch_id: int, log_path: str) -> None:
-    """Grade one micro-batch of log rows and publish its alerts; without alerts, write nothing."""
+def publish_batch(raw: DataFrame, batch_id: int, send: Send) -> None:
+    """Grade one micro-batch of log rows and send its alerts; without alerts, send nothing.
+
+    An alert gets an id of its own, the same on every retry, and names its reading as ``source_id``.
+    """
     if raw.filter(F.col("topic").isin(list(METRIC_TOPICS.values()))).isEmpty():
         return
-    messages = alert_messages(graded_stream(spread(raw))).persist()
+    own_id = F.shiftrightunsigned(F.xxhash64("topic", "publish_id"), 1)
+    messages = alert_messages(graded_stream(spread(raw))).select(
+        own_id.alias("publish_id"), F.col("publish_id").alias("source_id"), "topic", "message"
+    ).persist()
     try:
         # One parallel pass fills the cache; the publish below then reads it.
         if messages.count() == 0:
             return
-        publish(messages, log_path, id_col="publish_id")
+        send(messages)
     finally:
         messages.unpersist()
 
 
 def start_alert_publisher(
     log_stream: DataFrame,
-    log_path: str,
+    target: str | Send,
     checkpoint: str,
     trigger: dict | None = None,
     starting: str = "latest",
 ) -> StreamingQuery:
     """Start the publishing query: each warning or critical reading as JSON on its alert topic.
 
-    Delivery is at least once: a batch retried after a crash may publish its messages again.
+    ``target`` is the folder of a file-backed log, or a function that sends rows with ``topic`` and
+    ``message``, such as to a broker. Delivery is at least once: a batch retried after a crash may publish its messages again.
     """
     spark = log_stream.sparkSession
+    send = sender(target)
     skip_earlier_messages(log_stream, checkpoint, starting)
     return (
         log_stream.writeStream.queryName(f"monitor-alert-publisher-{writer_id(spark, checkpoint)}")
-        .foreachBatch(lambda df, batch_id: publish_batch(df, batch_id, log_path))
+        .foreachBatch(lambda df, batch_id: publish_batch(df, batch_id, send))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
@@ -196,18 +217,19 @@ def start_alert_publisher(
 def run_monitor(
     log_stream: DataFrame,
     store_root: str,
-    log_path: str,
+    target: str | Send,
     checkpoint_root: str,
     trigger: dict | None = None,
     starting: str = "latest",
+    copy_to: CopyTo | None = None,
 ) -> list[StreamingQuery]:
     """Start both monitor queries and wait until either stops; then stop the other too."""
     spark = log_stream.sparkSession
     # Forget queries that ended earlier in this session, so only these two can end the wait.
     spark.streams.resetTerminated()
     queries = [
-        start_monitor_store(log_stream, store_root, f"{checkpoint_root}/store", trigger, starting),
-        start_alert_publisher(log_stream, log_path, f"{checkpoint_root}/publish", trigger, starting),
+        start_monitor_store(log_stream, store_root, f"{checkpoint_root}/store", trigger, starting, copy_to=copy_to),
+        start_alert_publisher(log_stream, target, f"{checkpoint_root}/publish", trigger, starting),
     ]
     try:
         spark.streams.awaitAnyTermination()

@@ -8,6 +8,7 @@ writer id is fixed per checkpoint, so a fresh checkpoint never overwrites an old
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from vitalwatch.sources.files import path_exists, read_marker, write_marker
 
 BATCH_COLUMN = "batch"
 
+#: Gets a table's name, the rows that a micro-batch added to it, and the batch's id.
+CopyTo = Callable[[str, DataFrame, int], None]
+
 # Compacted batches, and the folder that lists which batches each of them replaced.
 _COMPACTED, _REPLACED = "compacted-", "_replaced"
 
@@ -105,15 +109,18 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     replaced.coalesce(1).write.mode("append").parquet(f"{path}/{_REPLACED}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows written by ``write_batch`` at ``path``, without the batch column.
+def read_batches(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, batch: str | None = None
+) -> DataFrame:
+    """All rows written by ``write_batch`` at ``path``, or those of one batch, without the batch column.
 
     Before the first non-empty batch nothing exists at ``path``; with a ``schema`` that reads as
     an empty table.
     """
     if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return _tagged(spark, path, schema).drop(BATCH_COLUMN)
+    rows = _tagged(spark, path, schema)
+    return (rows if batch is None else rows.where(F.col(BATCH_COLUMN) == batch)).drop(BATCH_COLUMN)
 
 
 def read_latest_updates(
