@@ -96,6 +96,21 @@ def test_near_copies_among_many_texts_with_one_passage(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 60 for i in range(120)}
 
 
+def edited(text: str, seed: int, edits: int) -> str:
+    """``text`` with some words replaced, far enough from each other to change five shingles each."""
+    draw, changed = random.Random(seed), text.split()
+    step = len(changed) // edits
+    for i in range(edits):
+        changed[i * step + draw.randrange(5, step - 5)] = f"new{seed}x{i}"
+    return " ".join(changed)
+
+
+def test_separately_edited_copies_join_through_their_original(spark):
+    text = words(8, 300)
+    found = near_duplicates.near_duplicates(table(spark, [text, *[edited(text, s, 6) for s in range(400)]]))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_mix_meets_targets(spark):
     docs = [(i, words(i, 20 + i % 50), "en", f"s{i % 4}", 0) for i in range(800)]
     rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")).collect()

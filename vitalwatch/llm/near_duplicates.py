@@ -6,9 +6,10 @@ similarity. A text stops once no later arrival can come first anywhere. Texts th
 band of slots are candidates, and count as linked if the exact Jaccard similarity of their shingle
 sets is high enough.
 
-Texts with the same shingles form one class, and only one of a class is compared. Texts that agree in
-a band are compared with one leader instead of with each other. Those unlike it, such as texts that
-merely share a common passage, are split by the bands that follow and compared again, until none is left.
+Texts with the same shingles form one class, and only one of a class is compared. In a small group of
+texts that agree in a band, each is compared with each. In a large one all are compared with one leader
+first. Those that this doesn't connect with it, such as texts that merely share a common passage, are then
+compared with the whole group, block by block. So every pair of candidates is compared or already connected.
 """
 
 from __future__ import annotations
@@ -31,15 +32,16 @@ LEAST_SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 5
 
-#: Bands that may split a group further. Texts at the least similarity agree in a third of all bands, so
-#: with three they meet as often in each round; less similar ones meet ever less, and the rounds end.
-BANDS_AHEAD = 3
-
 #: Up to this many texts that agree in a band are compared each with each.
 SMALL_GROUP = 16
 
+#: Most texts and shingles in a block of a large group, on average.
+BLOCK_TEXTS = 1024
+BLOCK_SHINGLES = 250_000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_CHARS = 3_000_000  # text hashed at a time
+_COLUMNS = 4096  # shingles in one matrix product
 
 
 def prob_min_hash(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int, slots: int) -> np.ndarray:
@@ -139,12 +141,90 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 def _with_leaders(members: DataFrame) -> DataFrame:
     """``members`` (key, id) of groups of two and more, with the group's size ``n`` and its ``leader``."""
-    # The order doesn't follow the ids, so that one text doesn't lead by chance in band after band.
-    first = F.min(F.struct(F.xxhash64("id"), "id"))["id"]
+    # The order differs from group to group, so that one text doesn't lead in band after band.
+    first = F.min(F.struct(F.xxhash64("key", "id"), "id"))["id"]
     leaders = members.groupBy("key").agg(F.count("*").alias("n"), first.alias("leader")).where("n > 1")
     return members.join(leaders, "key")
 
 
+def common_shingles(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``some`` has in common with each of ``others``."""
+    both = np.intersect1d(np.concatenate(some), np.concatenate(others))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Column and row of each shingle that both sides have, by column."""
+        shingles, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        column = np.searchsorted(both, shingles)
+        shared = np.flatnonzero(np.append(both, 0)[column] == shingles)
+        shared = shared[column[shared] < len(both)]
+        shared = shared[np.argsort(column[shared], kind="stable")]
+        return column[shared], row[shared]
+
+    def part(column: np.ndarray, row: np.ndarray, begin: int, sets: int) -> np.ndarray:
+        a, b = np.searchsorted(column, [begin, begin + _COLUMNS])
+        has = np.zeros((sets, min(_COLUMNS, len(both) - begin)), np.float32)
+        has[row[a:b], column[a:b] - begin] = 1
+        return has
+
+    common, left, right = np.zeros((len(some), len(others))), places(some), places(others)
+    for begin in range(0, len(both), _COLUMNS):
+        common += part(*left, begin, len(some)) @ part(*right, begin, len(others)).T
+    return common
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links (row, column) that connect all rows and columns that ``linked`` connects, without circles."""
+    links, new_row, new_column = [], linked.any(axis=1), linked.any(axis=0)
+    while new_row.any():
+        rows = np.array([new_row.argmax()])
+        new_row[rows] = False
+        while len(rows):
+            columns = np.flatnonzero(linked[rows].any(axis=0) & new_column)
+            new_column[columns] = False
+            links += zip(rows[linked[np.ix_(rows, columns)].argmax(axis=0)], columns)
+            rows = np.flatnonzero(linked[:, columns].any(axis=1) & new_row)
+            new_row[rows] = False
+            links += zip(rows, columns[linked[np.ix_(rows, columns)].argmax(axis=1)] if len(rows) else [])
+    return links
+
+
+def _links_in_large_groups(large: DataFrame, found: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that, with those ``found``, connect all similar texts of each group in ``large`` (key, leader, id)."""
+    known = stored(connected(found), "shingle-known")
+    of_leader = known.select(F.col("id").alias("leader"), F.col("component").alias("led"))
+    members = large.join(known, "id", "left").join(of_leader, "leader", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component"),
+        (F.coalesce("component", "id") == F.coalesce("led", "leader")).alias("joined"),
+    )
+    sized = members.join(sets.select(F.col("doc_id").alias("id"), F.size("shingles").alias("size")), "id")
+    # Blocks of texts not joined with the leader come first; a group without any is settled.
+    count = lambda which: F.ceil(F.greatest(
+        F.sum(F.when(which, F.lit(1))) / BLOCK_TEXTS, F.sum(F.when(which, F.col("size"))) / BLOCK_SHINGLES
+    ))
+    counts = sized.groupBy("key").agg(count(~F.col("joined")).alias("apart"), count(F.col("joined")).alias("together")).where("apart > 0")
+    number = F.when(F.col("joined"), F.col("apart") + F.pmod(F.xxhash64("id"), "together")).otherwise(F.pmod(F.xxhash64("id"), "apart"))
+    blocks = stored(
+        members.join(counts, "key").withColumn("number", number)
+        .join(sets.withColumnRenamed("doc_id", "id"), "id")
+        .groupBy("key", "apart", "number").agg(F.collect_list(F.struct("id", "component", "shingles")).alias("texts")),
+        "shingle-blocks",
+    )
+    some = blocks.where("number < apart").select("key", F.col("number").alias("with"), F.col("texts").alias("some"))
+    others = blocks.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.least("number", F.col("apart") - 1))).alias("with"), F.col("texts").alias("others"))
+
+    def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for left, right in zip(frame["some"], frame["others"]):
+                one, other = [x["shingles"] for x in left], [x["shingles"] for x in right]
+                common = common_shingles(one, other)
+                sizes = np.array([len(x) for x in one])[:, None] + np.array([len(x) for x in other])
+                apart = np.array([x["component"] for x in left])[:, None] != np.array([x["component"] for x in right])
+                links = spanning_links((common >= least * (sizes - common)) & apart)
+                yield pd.DataFrame({"a": [left[i]["id"] for i, _ in links], "b": [right[j]["id"] for _, j in links]}, dtype="int64")
+
+    return stored(some.join(others, ["key", "with"]).select("some", "others").mapInPandas(compare, "a long, b long"), "shingle-block-links")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Group of each document: (doc_id, class_id, component_id, kept), one row per doc_id.
 
@@ -157,37 +237,19 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     classes = signed.where("shingle_set is not null").groupBy("shingle_set").agg(
         F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands")
     )
-    keyed = classes.select(F.col("class_id").alias("id"), F.posexplode("bands").alias("band", "slots")).withColumn(
-        "key", F.xxhash64("band", "slots")
+    keyed = classes.select(F.col("class_id").alias("id"), F.posexplode("bands").alias("band", "slots")).select(
+        F.xxhash64("band", "slots").alias("key"), "id"
     )
-    # A band that no other text shares can neither find a pair nor split a group.
     shared = stored(_with_leaders(keyed), "shingle-bands")
-    grouped, sets, links = shared.drop("slots"), None, None
-    while True:
-        led = grouped.where("id <> leader")
-        if led.isEmpty():
-            break
-        # In a small group every two texts are compared, which settles it.
-        small = led.where(F.col("n") <= SMALL_GROUP).groupBy("key", "leader").agg(F.collect_set("id").alias("ids"))
-        each = small.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a > b")
-        pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).union(each).distinct()
-        if sets is None:
-            asked = pairs.select(F.explode(F.array("a", "b")).alias("asked")).distinct()
-            wanted = docs.join(asked, docs["doc_id"] == asked["asked"], "left_semi")
-            sets = stored(shingle_sets(wanted, width).dropDuplicates(["doc_id"]), "shingle-sets")
-        found = stored(_similar(pairs, sets, least), "shingle-links")
-        links = found if links is None else links.union(found)
-        rest = led.where(F.col("n") > SMALL_GROUP).join(found, (F.col("id") == found["a"]) & (F.col("leader") == found["b"]), "left_anti")
-        # Texts unlike their leader meet again only if they agree in one more band.
-        more = shared.select(F.col("id").alias("of"), F.col("band").alias("next"), "slots")
-        ahead = F.col("next").between(F.col("band") + 1, F.col("band") + BANDS_AHEAD)
-        members = rest.join(more, (F.col("id") == F.col("of")) & ahead).select(
-            F.xxhash64("key", "next", "slots").alias("key"), F.col("next").alias("band"), "id"
-        )
-        grouped = stored(_with_leaders(members), "shingle-groups")
-    if links is None:
-        links = shared.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    groups = connected(links)
+    led = shared.where("id <> leader")
+    small = led.where(F.col("n") <= SMALL_GROUP).groupBy("key", "leader").agg(F.collect_set("id").alias("ids"))
+    each = small.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a > b")
+    pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).union(each).distinct()
+    wanted = docs.join(shared.select(F.col("id").alias("asked")).distinct(), F.col("doc_id") == F.col("asked"), "left_semi")
+    sets = stored(shingle_sets(wanted, width).dropDuplicates(["doc_id"]), "shingle-sets")
+    found = stored(_similar(pairs, sets, least), "shingle-links")
+    large = shared.where(F.col("n") > SMALL_GROUP).select("key", "leader", "id")
+    groups = connected(found.union(_links_in_large_groups(large, found, sets, least)))
     class_of = signed.join(classes.select("shingle_set", "class_id"), "shingle_set", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     ).dropDuplicates(["doc_id"])
