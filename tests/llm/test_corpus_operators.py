@@ -80,6 +80,16 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
 
 
+def test_vector_with_many_partners_that_are_not_linked_with_each_other(spark):
+    noise = np.random.default_rng(4).standard_normal((3000, 384))
+    noise[:, 0] = 0
+    rows = 0.39 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    rows[:, 0] = 0.92
+    rows = [np.eye(384)[0], *rows]
+    found = embedding_duplicates.near_duplicate_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>"))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(0, 3000, 0), *[(i, 1, 0) for i in range(1, 3001)]}
+
+
 def test_near_copies_join_and_others_stay(spark):
     text = words(5, 300)
     near = text.replace(text.split()[150], "changed", 1)

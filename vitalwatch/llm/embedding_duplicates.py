@@ -1,15 +1,13 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by comparing each with each.
 
-Each pass sorts all vectors by the signs of their projections on random directions, so that vectors
-with a small angle tend to lie close together, and compares each with a bounded number of those that
-follow. Pairs found in any pass connect components. Links are then counted exactly within each
-component: vectors close to its first vector are all linked with each other by the triangle
-inequality, and only the others are compared, block by block.
+Vectors are packed into blocks, and every two blocks are multiplied. Each product gives the number of
+links of its vectors, and just enough links to connect those that are linked. The work grows with the
+square of the number of vectors and spreads over all cores; the rows written don't grow with the square
+of a group's size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,14 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm.components import connected
+from vitalwatch.llm.components import connected, spanning_links
 from vitalwatch.llm.workspace import read_corpus, stored
 
 LEAST_COSINE = 0.9
-PASSES = 16
-NEIGHBOURS = 48
-SIGNS = 62
-_ROWS = 512  # vectors compared in one matrix product
+_BLOCK_ROWS = 1024
 
 
 def unit_rows(vectors: Iterable[np.ndarray]) -> np.ndarray:
@@ -45,104 +40,77 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return plain.where(F.coalesce(sound, F.lit(False))).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
 
-def _with_pass_keys(distinct: DataFrame, passes: int) -> DataFrame:
-    """One row per vector and pass: (pass, key, id, vector)."""
-    def project(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        planes: dict[int, np.ndarray] = {}
+def _blocks(distinct: DataFrame) -> DataFrame:
+    """Vectors of one size packed together: (size, first, ids, copies, rows), named by their first id."""
+    def pack(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for size, some in frame.groupby(frame["vector"].str.len()):
-                if size not in planes:
-                    planes[size] = np.random.default_rng(size).standard_normal((size, passes * SIGNS))
-                signs = (unit_rows(some["vector"]) @ planes[size] > 0).reshape(-1, passes, SIGNS)
-                keys = signs @ (1 << np.arange(SIGNS)[::-1])
-                for number in range(passes):
-                    yield pd.DataFrame({"pass": number, "size": size, "key": keys[:, number], "id": some["id"], "vector": some["vector"]})
-
-    vector_type = distinct.schema["vector"].dataType.simpleString()
-    return distinct.select("id", "vector").mapInPandas(project, f"pass int, size int, key long, id long, vector {vector_type}")
-
-
-def neighbour_links(distinct: DataFrame, least: float, passes: int, neighbours: int) -> DataFrame:
-    """Pairs (a, b) with at least the cosine ``least`` among neighbours in any pass."""
-    def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for frame in frames:
-            frame = frame if last is None else pd.concat([last, frame], ignore_index=True)
-            carried = 0 if last is None else len(last)
-            for _, run in frame.groupby(["pass", "size"], sort=False):
-                rows, ids, new = unit_rows(run["vector"]), run["id"].to_numpy(), run.index.to_numpy() >= carried
-                for begin in range(0, len(run), _ROWS):
-                    cosines = rows[begin : begin + _ROWS] @ rows[begin : begin + _ROWS + neighbours].T
-                    i, j = np.nonzero(cosines >= least)
-                    near = (j > i) & (j - i <= neighbours) & new[begin + j]
-                    yield pd.DataFrame({"a": ids[begin + i[near]], "b": ids[begin + j[near]]})
-            last = frame.tail(neighbours)
-
-    order = ["pass", "size", "key", "id"]
-    ordered = _with_pass_keys(distinct, passes).repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInPandas(compare, "a long, b long").distinct()
-
-
-def _count_links(members: DataFrame, least: float) -> DataFrame:
-    """(id, links) for ``members`` (component, id, copies, vector): other vectors linked with each."""
-    first = members.where("id = component").select("component", F.col("vector").alias("first"))
-    vector_type = members.schema["vector"].dataType.simpleString()
-    # Two vectors within half the angle of a third are within the whole angle of each other.
-    half = math.cos(math.acos(least) / 2) + 1e-12
-
-    def measure(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                cosines = [float(unit_rows([v])[0] @ unit_rows([f])[0]) for v, f in zip(frame["vector"], frame["first"])]
-                yield frame.drop(columns="first").assign(close=np.array(cosines) >= half)
-
-    placed = stored(
-        members.join(first, "component").select("component", "id", "copies", "vector", "first")
-        .mapInPandas(measure, f"component long, id long, copies long, vector {vector_type}, close boolean"),
-        "vector-members",
-    )
-    close = placed.where("close").groupBy("component").agg(F.sum("copies").alias("all_close"))
-    far = placed.groupBy("component").agg(F.count("*").alias("n"), F.sum((~F.col("close")).cast("long")).alias("n_far")).where("n_far > 0")
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        number = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / _ROWS))
-        return rows.join(far, "component").groupBy("component", number.alias(f"{name}_no")).agg(
-            F.collect_list(F.struct("id", "copies", "close", "vector")).alias(name)
-        )
-
+            for size, same in frame.groupby(frame["vector"].str.len()):
+                for begin in range(0, len(same), _BLOCK_ROWS):
+                    some = same.iloc[begin : begin + _BLOCK_ROWS]
+                    yield pd.DataFrame({
+                        "size": [size], "first": [some["id"].iloc[0]], "ids": [some["id"].to_numpy(np.int64).tobytes()],
+                        "copies": [some["copies"].to_numpy(np.int64).tobytes()], "rows": [unit_rows(some["vector"]).tobytes()],
+                    })
+
+    return distinct.select("id", "copies", "vector").mapInPandas(pack, "size int, first long, ids binary, copies binary, rows binary")
+
+
+def linked_rows(some: np.ndarray, others: np.ndarray, least: float) -> np.ndarray:
+    """Which unit vectors of ``some`` have at least the cosine ``least`` with which of ``others``."""
+    cosines = some.astype(np.float32) @ others.astype(np.float32).T
+    linked = cosines >= least
+    # Single precision decides all but the closest cases.
+    i, j = np.nonzero(np.abs(cosines - least) <= 1e-6 + 2e-7 * some.shape[1])
+    for begin in range(0, len(i), _BLOCK_ROWS):
+        a, b = i[begin : begin + _BLOCK_ROWS], j[begin : begin + _BLOCK_ROWS]
+        linked[a, b] = np.einsum("ij,ij->i", some[a], others[b]) >= least
+    return linked
+
+
+def vector_links(distinct: DataFrame, least: float) -> DataFrame:
+    """(a, b, links) for vectors (id, copies, vector).
+
+    Rows with different ids connect all that links connect. Those with equal ids add up to the number
+    of other vectors, copies included, that are linked with ``a``.
+    """
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for left, right in zip(frame["some"], frame["others"]):
-                linked = unit_rows(x["vector"] for x in left) @ unit_rows(x["vector"] for x in right).T >= least
-                ids, other_ids = np.array([x["id"] for x in left]), np.array([x["id"] for x in right])
+            for pair in frame.itertuples(index=False):
+                ids, other_ids = np.frombuffer(pair.ids, np.int64), np.frombuffer(pair.other_ids, np.int64)
+                rows = np.frombuffer(pair.rows).reshape(len(ids), -1)
+                linked = linked_rows(rows, np.frombuffer(pair.other_rows).reshape(len(other_ids), -1), least)
                 linked &= ids[:, None] != other_ids
-                yield pd.DataFrame({"id": ids, "links": linked @ np.array([x["copies"] for x in right])})
-                near = np.array([x["close"] for x in right], bool)
-                yield pd.DataFrame({"id": other_ids[near], "links": np.array([x["copies"] for x in left]) @ linked[:, near]})
-
-    compared = blocks(placed.where("not close"), "some").join(blocks(placed, "others"), "component").select("some", "others")
-    others = compared.mapInPandas(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("others"))
-    return placed.join(close, "component").join(others, "id", "left").select(
-        "id",
-        (F.coalesce("others", F.lit(0)) + F.when(F.col("close"), F.col("all_close")).otherwise(F.col("copies")) - 1).alias("links"),
-    )
-
-
-def near_duplicate_vectors(
-    vectors: DataFrame, least: float = LEAST_COSINE, passes: int = PASSES, neighbours: int = NEIGHBOURS
-) -> DataFrame:
+                if not linked.any():
+                    continue
+                tree = np.array(spanning_links(linked))
+                yield pd.DataFrame({"a": ids[tree[:, 0]], "b": other_ids[tree[:, 1]], "links": 0})
+                counts = [(ids, linked @ np.frombuffer(pair.other_copies, np.int64))]
+                if pair.first != pair.other_first:
+                    counts.append((other_ids, np.frombuffer(pair.copies, np.int64) @ linked))
+                for of, n in counts:
+                    yield pd.DataFrame({"a": of[n > 0], "b": of[n > 0], "links": n[n > 0]})
+
+    blocks = stored(_blocks(distinct), "vector-blocks")
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns])
+    # Written as a range, since a join on equal sizes would bring all blocks to one task.
+    pairs = blocks.join(others, F.col("size").between(F.col("other_size"), F.col("other_size")) & (F.col("first") <= F.col("other_first")))
+    return pairs.mapInPandas(compare, "a long, b long, links long")
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """Links of each vector: (vec_id, n_links, component_id, kept), one row per input row.
 
-    ``n_links`` counts other vectors of the component with at least the cosine ``least``, copies
-    included. ``component_id`` is the smallest vec_id reachable over links, and ``kept`` tells whether
-    that is the vector itself. Vectors without a direction link with nothing, and vectors of different
-    sizes never link. Columns other than vec_id and embedding are ignored.
+    ``n_links`` counts other vectors with at least the cosine ``least``, copies included.
+    ``component_id`` is the smallest vec_id reachable over links, and ``kept`` tells whether that is the
+    vector itself. Vectors without a direction link with nothing, and vectors of different sizes never
+    link. Columns other than vec_id and embedding are ignored.
     """
     distinct = stored(usable_vectors(vectors), "vectors")
-    groups = stored(connected(neighbour_links(distinct, least, passes, neighbours)), "vector-groups")
-    members = groups.join(distinct, "id").select("component", "id", "copies", "vector")
-    known = distinct.join(groups, "id", "left").join(_count_links(members, least), "id", "left").select(
-        F.coalesce("component", "id").alias("component"), F.coalesce("links", F.col("copies") - 1).alias("links"), "vector"
+    links = stored(vector_links(distinct, least), "vector-links")
+    groups = connected(links.where("a <> b"))
+    counts = links.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("others"))
+    known = distinct.join(groups, "id", "left").join(counts, "id", "left").select(
+        F.coalesce("component", "id").alias("component"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"), "vector"
     )
     component = F.coalesce("component", "vec_id")
     return vectors.join(known, vectors["embedding"] == known["vector"], "left").select(

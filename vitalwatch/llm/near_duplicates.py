@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm.components import connected
+from vitalwatch.llm.components import connected, spanning_links
 from vitalwatch.llm.hashing import mix, shingle_hashes
 from vitalwatch.llm.workspace import read_corpus, stored
 
@@ -172,22 +172,6 @@ def common_shingles(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndar
     return common
 
 
-def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Links (row, column) that connect all rows and columns that ``linked`` connects, without circles."""
-    links, new_row, new_column = [], linked.any(axis=1), linked.any(axis=0)
-    while new_row.any():
-        rows = np.array([new_row.argmax()])
-        new_row[rows] = False
-        while len(rows):
-            columns = np.flatnonzero(linked[rows].any(axis=0) & new_column)
-            new_column[columns] = False
-            links += zip(rows[linked[np.ix_(rows, columns)].argmax(axis=0)], columns)
-            rows = np.flatnonzero(linked[:, columns].any(axis=1) & new_row)
-            new_row[rows] = False
-            links += zip(rows, columns[linked[np.ix_(rows, columns)].argmax(axis=1)] if len(rows) else [])
-    return links
-
-
 def _links_in_large_groups(large: DataFrame, found: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that, with those ``found``, connect all similar texts of each group in ``large`` (key, leader, id)."""
     known = stored(connected(found), "shingle-known")
