@@ -90,6 +90,24 @@ def test_vector_with_many_partners_that_are_not_linked_with_each_other(spark):
     assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(0, 3000, 0), *[(i, 1, 0) for i in range(1, 3001)]}
 
 
+def test_vector_links_do_not_depend_on_partitions(spark):
+    draw = np.random.default_rng(5)
+    rows = draw.standard_normal((3, 64))
+    rows = [*rows, *(rows + 0.3 * draw.standard_normal((3, 64)))]
+    unit = embedding_duplicates.unit_rows(rows)
+    wanted = list((unit @ unit.T >= 0.9).sum(axis=1) - 1)
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = embedding_duplicates.near_duplicate_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>"))
+        assert [n for _, n in sorted((r.vec_id, r.n_links) for r in found.collect())] == wanted
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_near_copies_join_and_others_stay(spark):
     text = words(5, 300)
     near = text.replace(text.split()[150], "changed", 1)

@@ -55,16 +55,18 @@ def _blocks(distinct: DataFrame) -> DataFrame:
     return distinct.select("id", "copies", "vector").mapInPandas(pack, "size int, first long, ids binary, copies binary, rows binary")
 
 
-def linked_rows(some: np.ndarray, others: np.ndarray, least: float) -> np.ndarray:
-    """Which unit vectors of ``some`` have at least the cosine ``least`` with which of ``others``."""
+def linked_rows(some: np.ndarray, others: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows, of unit vectors in ``some`` and in ``others``, with at least the cosine ``least``."""
     cosines = some.astype(np.float32) @ others.astype(np.float32).T
-    linked = cosines >= least
     # Single precision decides all but the closest cases.
-    i, j = np.nonzero(np.abs(cosines - least) <= 1e-6 + 2e-7 * some.shape[1])
-    for begin in range(0, len(i), _BLOCK_ROWS):
-        a, b = i[begin : begin + _BLOCK_ROWS], j[begin : begin + _BLOCK_ROWS]
-        linked[a, b] = np.einsum("ij,ij->i", some[a], others[b]) >= least
-    return linked
+    margin = 1e-6 + 2e-7 * some.shape[1]
+    i, j = np.divmod(np.flatnonzero(cosines >= np.float32(least - margin)), len(others))
+    linked = cosines[i, j] > least + margin
+    close = np.flatnonzero(~linked)
+    for begin in range(0, len(close), _BLOCK_ROWS):
+        at = close[begin : begin + _BLOCK_ROWS]
+        linked[at] = np.einsum("ij,ij->i", some[i[at]], others[j[at]]) >= least
+    return i[linked], j[linked]
 
 
 def vector_links(distinct: DataFrame, least: float) -> DataFrame:
@@ -78,17 +80,20 @@ def vector_links(distinct: DataFrame, least: float) -> DataFrame:
             for pair in frame.itertuples(index=False):
                 ids, other_ids = np.frombuffer(pair.ids, np.int64), np.frombuffer(pair.other_ids, np.int64)
                 rows = np.frombuffer(pair.rows).reshape(len(ids), -1)
-                linked = linked_rows(rows, np.frombuffer(pair.other_rows).reshape(len(other_ids), -1), least)
-                linked &= ids[:, None] != other_ids
-                if not linked.any():
+                i, j = linked_rows(rows, np.frombuffer(pair.other_rows).reshape(len(other_ids), -1), least)
+                i, j = i[ids[i] != other_ids[j]], j[ids[i] != other_ids[j]]
+                if not len(i):
                     continue
+                (left, row), (right, column) = np.unique(i, return_inverse=True), np.unique(j, return_inverse=True)
+                linked = np.zeros((len(left), len(right)), bool)
+                linked[row, column] = True
                 tree = np.array(spanning_links(linked))
-                yield pd.DataFrame({"a": ids[tree[:, 0]], "b": other_ids[tree[:, 1]], "links": 0})
-                counts = [(ids, linked @ np.frombuffer(pair.other_copies, np.int64))]
+                yield pd.DataFrame({"a": ids[left[tree[:, 0]]], "b": other_ids[right[tree[:, 1]]], "links": 0})
+                counts = [(ids[left], row, np.frombuffer(pair.other_copies, np.int64)[j])]
                 if pair.first != pair.other_first:
-                    counts.append((other_ids, np.frombuffer(pair.copies, np.int64) @ linked))
-                for of, n in counts:
-                    yield pd.DataFrame({"a": of[n > 0], "b": of[n > 0], "links": n[n > 0]})
+                    counts.append((other_ids[right], column, np.frombuffer(pair.copies, np.int64)[i]))
+                for of, place, copies in counts:
+                    yield pd.DataFrame({"a": of, "b": of, "links": np.bincount(place, copies).astype(np.int64)})
 
     blocks = stored(_blocks(distinct), "vector-blocks")
     others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns])
