@@ -139,6 +139,13 @@ def test_separately_edited_copies_join_through_their_original(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_edited_copies_among_many_texts_with_one_template(spark):
+    template = words(9, 240)
+    texts = [f"{template} {words(s, 60)}" for s in range(1000, 1400)]
+    found = near_duplicates.near_duplicates(table(spark, [*texts, *[edited(t, s, 6) for s, t in enumerate(texts)]]))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 400 for i in range(800)}
+
+
 def test_mix_meets_targets(spark):
     docs = [(i, words(i, 20 + i % 50), "en", f"s{i % 4}", 0) for i in range(800)]
     rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")).collect()
