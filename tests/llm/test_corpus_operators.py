@@ -156,6 +156,13 @@ def test_mix_meets_targets(spark):
     assert {r.copies for r in rows} <= {0, 1, 2}
 
 
+def test_only_failing_rows_go_where_ids_are_null_or_repeat(spark):
+    good = [words(s, 80) for s in range(4)]
+    rows = [(None, good[0]), (None, "short"), (None, None), (7, good[1]), (7, "short"), (8, good[2]), (9, good[3])]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, source string")
+    assert sorted(r.text for r in quality.good_documents(docs).collect()) == sorted(good)
+
+
 def test_repeats_match_brute_force(spark):
     passage = words(7, 60)
     texts = [f"{words(1, 40)} {passage} é", f"{passage} {words(2, 50)}", words(3, 100), "ab" * 300, f"x{passage[:199]}"]

@@ -120,9 +120,12 @@ def judge_documents(docs: DataFrame, most_failures: float = MOST_FAILURES) -> Da
 
 
 def good_documents(docs: DataFrame, most_failures: float = MOST_FAILURES) -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged. Rows that share a doc_id go if any of them fails."""
-    failed = judge_documents(docs, most_failures).where("not kept").select(F.col("doc_id").alias("failed_id")).distinct()
-    return docs.join(failed, docs["doc_id"].eqNullSafe(failed["failed_id"]), "left_anti")
+    """The rows of ``docs`` that pass, unchanged, also where a doc_id is null or repeats."""
+    # Rows with the same text and source have the same verdict.
+    row = F.struct("doc_id", F.xxhash64("text", "source").alias("content"))
+    judged = judge_documents(docs.select(row.alias("doc_id"), "text", "source"), most_failures)
+    failed = judged.where("not kept").select(F.col("doc_id").alias("failed_row")).distinct()
+    return docs.join(failed, row == F.col("failed_row"), "left_anti")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
