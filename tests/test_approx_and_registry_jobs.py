@@ -108,7 +108,7 @@ def test_export_patients_csv(spark, tables):
             d = date.fromisoformat(dob).isoformat() if dob and len(dob) == 10 and dob[4] == "-" and dob[7] == "-" else None
         except ValueError:
             d = None
-        expected.append((pid, name or None, d, gender or None, ward or None, _list_text(hist), _list_text(dev)))
+        expected.append((pid, name, d, gender, ward, _list_text(hist), _list_text(dev)))
     got = [tuple(r) for r in registries.export_patients_csv(spark, tables).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
@@ -123,7 +123,7 @@ def test_export_readings_csv_is_in_line_order_and_reads_back(spark, tables):
         v = s[5]
         text = None if v is None else ("NaN" if math.isnan(v) else repr(v))
         assert (r.timestamp, r.patientId, r.deviceId, r.metric, r.value, r.unit, r.alertLevel) == (
-            s[1] or None, s[2] or None, s[3] or None, s[4] or None, text, s[6] or None, s[7] or None)
+            s[1], s[2], s[3], s[4], text, s[6], s[7])
     # The written files, read in name order, hold the lines in line order.
     folder = [p for p in spark.sparkContext.getCheckpointDir().replace("file:", "").split(",")][0]
     exports = []

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalwatch.functions.payloads import STRICT, in_list
+from vitalwatch.functions.payloads import END, as_written, parsed_with
 from vitalwatch.vocabulary import CRITICAL, GRADING_RULES, NORMAL, WARNING, GradingRule
 
 # A reading as sent on the metric topics, in wire order. Every field is nullable.
@@ -30,27 +30,29 @@ ALERT_FIELDS = ("patientId", "deviceId", "metric", "value", "unit", "alertLevel"
 ALERT_SCHEMA = T.StructType([READING_SCHEMA[name] for name in ALERT_FIELDS])
 
 
-# Strings that Spark's JSON reader takes for a non-finite number.
-_NON_FINITE_STRINGS = ("NaN", "INF", "+INF", "-INF", "Infinity", "+Infinity", "-Infinity")
-
-
 def parse_json_struct(text: Column, schema: T.StructType = READING_SCHEMA) -> Column:
-    """Permissive parse of a JSON object against a fixed schema.
+    """Permissive parse of a JSON object against a fixed schema of texts and floats.
 
-    Keys match case-sensitively, extra keys are ignored and missing keys are null. A field whose
-    value has the wrong JSON type is null while the other fields are kept. Text that is not a JSON
-    object gives a struct of nulls (or a null struct). ``value`` accepts integers, decimals and bare
-    NaN, narrowed to a 32-bit float.
+    Keys match case-sensitively, extra keys are ignored and missing keys are null. A text field takes a
+    string's text, or a number as written. A float field takes integers, decimals and bare NaN; a string there
+    gives null while the other fields are kept. Text that is not exactly one JSON object gives a struct of
+    nulls (or a null struct).
     """
-    values = F.from_json(in_list(text), T.ArrayType(schema), STRICT)
-    parsed = F.when(F.size(values) == 2, F.get(values, F.lit(0)))
-    # The reader takes quoted "NaN" and the like for numbers. Read as text, they lack the quotes that it
-    # puts around bare ones. Only payloads with such a value are read again.
-    as_text = F.get(F.from_json(in_list(text), "array<struct<value:string>>", STRICT), F.lit(0))["value"]
-    number = lambda value: F.when(
-        ~(F.isnan(value) | (F.abs(value) == float("inf"))) | ~as_text.isin(*_NON_FINITE_STRINGS), value
-    )
-    return F.get(F.transform(F.array(parsed), lambda row: row.withField("value", number(row["value"]))), F.lit(0))
+    texts = T.StructType([T.StructField(field.name, T.StringType()) for field in schema.fields])
+    if END not in texts.names:
+        texts = texts.add(END, T.StringType())
+
+    def row(values: Column, mark: Column) -> Column:
+        first = F.get(values, F.lit(0))
+        fields = [
+            as_written(first[f.name], mark) if f.dataType == T.StringType()
+            else F.when(F.startswith(first[f.name], mark), as_written(first[f.name], mark).try_cast(f.dataType))
+            for f in schema.fields
+        ]
+        whole = (F.size(values) == 2) & (F.get(values, F.lit(1))[END] == mark)
+        return F.when(whole, F.struct(*[value.alias(f.name) for value, f in zip(fields, schema.fields)]))
+
+    return parsed_with(text, T.ArrayType(texts), row)
 
 
 def _below(value: Column, bound: float | None) -> Column | None:

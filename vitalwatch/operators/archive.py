@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from vitalwatch.functions.payloads import (
     decode_payload,
     field_names,
-    json_objects,
+    json_object,
     payload_problem,
-    single_object,
 )
 from vitalwatch.vocabulary import ARCHIVE_ROUTES
 
@@ -39,8 +38,7 @@ def route_archive(log: DataFrame) -> DataFrame:
 def parse_documents(log: DataFrame) -> DataFrame:
     """Schemaless parse of every message: all fields as a text map plus the reported fields."""
     text = decode_payload(F.col("payload"))
-    objects = log.select("*", text.alias("raw")).select("*", json_objects(F.col("raw")).alias("_objects"))
-    parsed = objects.select("*", single_object(F.col("_objects")).alias("fields")).drop("_objects")
+    parsed = log.select("*", text.alias("raw")).select("*", json_object(F.col("raw")).alias("fields"))
     return parsed.select(
         "*",
         F.coalesce(F.col("fields").isNotNull(), F.lit(False)).alias("is_object"),

@@ -1,4 +1,4 @@
-SELECT line_no, nullif("timestamp", '') AS "timestamp", nullif(patientId, '') AS patientId,
-       nullif(deviceId, '') AS deviceId, nullif(metric, '') AS metric, CASE WHEN isnan(value) THEN 'NaN' ELSE value::VARCHAR END AS value,
-       nullif(unit, '') AS unit, nullif(alertLevel, '') AS alertLevel
+SELECT line_no, "timestamp", patientId,
+       deviceId, metric, CASE WHEN isnan(value) THEN 'NaN' ELSE value::VARCHAR END AS value,
+       unit, alertLevel
 FROM replay_readings

@@ -13,7 +13,7 @@ from vitalwatch.operators import registry as reg
 from vitalwatch.operators.envelopes import parse_metric_envelopes
 from vitalwatch.plans.common import log_batch
 from vitalwatch.session import run_folder
-from vitalwatch.sources.files import read_devices_csv, read_patients_csv
+from vitalwatch.sources.files import csv_cells, read_devices_csv, read_patients_csv
 from vitalwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -145,16 +145,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A written CSV read back with every cell as text."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(schema)
-        .csv(path)
-    )
+    return csv_cells(spark, path, ", ".join(f"`{c}` string" for c in columns))
 
 
 def export_patients_csv(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ file system, all through Spark and Hadoop so they work on any cluster storage.""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,19 +52,19 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return None if row is None else row[0]
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """Read a CSV file with a header, every cell as text; quoted cells keep commas and quotes.
+def csv_cells(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The cells of a CSV file or folder with a header, every one as text.
 
-    A missing file is reported and gives None, so a caller can keep its previous table.
+    Quoted cells keep commas, quotes, line breaks and outer spaces. An empty cell is null, and one of two
+    quotes is empty text: the reader would take both for null unless null had a name that no cell has.
     """
-    if not path_exists(spark, path):
-        log.warning("file not found, nothing loaded: %s", path)
-        return None
     return (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", uuid.uuid4().hex)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
@@ -72,6 +73,17 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     )
 
 
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Read a CSV file with a header, every cell as text; quoted cells keep commas and quotes.
+
+    A missing file is reported and gives None, so a caller can keep its previous table.
+    """
+    if not path_exists(spark, path):
+        log.warning("file not found, nothing loaded: %s", path)
+        return None
+    return csv_cells(spark, path, schema)
+
+
 def read_patients_csv(spark: SparkSession, path: str) -> DataFrame | None:
     """The patient file as text rows, or None when it is missing."""
     return read_csv_text(spark, path, PATIENT_FILE_SCHEMA)

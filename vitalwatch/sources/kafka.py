@@ -41,14 +41,14 @@ def stream_topics(
     """Subscribe to ``topics`` as one stream of log rows.
 
     ``starting`` applies to a first start only; a restart resumes from its checkpoint.
-    ``min_partitions`` splits large topic partitions across more tasks per micro-batch.
+    ``min_partitions`` splits large topic partitions across more tasks per micro-batch. The stream fails
+    when messages expired before they were read, unless ``options`` has ``failOnDataLoss`` as ``false``.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
