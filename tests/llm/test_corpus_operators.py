@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from vitalwatch.llm import (
     components, embedding_duplicates, language_id, mixing, near_duplicates, packing, personal_data, quality,
@@ -216,6 +217,18 @@ def test_pieces_encode_like_whole_texts(file):
             assert list(ids) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_texts_encode_like_a_fresh_tokenizer(file):
+    encoder, plain = tokens.TextEncoder(tokens.vocabulary(file)), Tokenizer.from_str(tokens.vocabulary(file))
+    draw = random.Random(11)
+    # Letters that lower case or composition splits, marks, odd white space, and names of special tokens.
+    odd = [*"İıßẞΣσǅÉé\u0958\ufb1d\u0307\u0301\u093c\u200d\u00a0\u2003\x85\x1c\t\r🙂½²５", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL"]
+    signs = [*"aAbzI", *odd, *"  \n.,.,!'-7"]
+    texts = ["BİR İKİ ÜÇ", "GELDİ. GELDİ, x", *["".join(draw.choices(signs, k=draw.randrange(1, 30))) for _ in range(6000)]]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert list(ids) == plain.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_sequences_are_full_and_whole():
     lengths = np.random.default_rng(3).integers(1, 2049, 3000)
     sequence, offset = packing.best_two_fit(lengths, 2048)

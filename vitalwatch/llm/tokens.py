@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -29,12 +30,13 @@ def vocabulary(file: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts; strings of special tokens in a text are ordinary text."""
+    """Encodes texts as the library does by default: the name of a special token in a text is that token."""
 
     def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each worker one core
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, names)) or r"(?!)")
         self.known: dict[str, bytes] = {}
         self.stops = dict(zip(".,", self._encode([".", ","])))
         small, capital, line = self._encode([" a", " A", "\n"])
@@ -56,11 +58,12 @@ class TextEncoder:
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of pieces that follow a space or begin with a line feed."""
         # A full stop or comma after a letter is a token of its own.
-        stopped = {p for p in pieces if p[-1] in self.stops and p[-2:-1].isalpha()}
+        stopped = {p for p in pieces if p[-1] in self.stops and _all_letters(p[-2:-1])}
         words = (pieces - stopped).union(p[:-1] for p in stopped).difference(self.known)
         folded = {w: w[w[0] == "\n" :].lower() for w in words if w.isascii()} if self.folds else {}
+        folded = {w: small for w, small in folded.items() if not self.special.search(small)}
         words = words.difference(folded).union(folded.values()).difference(self.known)
-        plain = [w for w in words if w.isalpha()]
+        plain = [w for w in words if _all_letters(w)]
         new = {}
         for begin in range(0, len(plain), _JOINED):
             new.update(self._encode_plain(plain[begin : begin + _JOINED]))
@@ -77,6 +80,8 @@ class TextEncoder:
         out = []
         for begin in range(0, len(texts), _GROUP):
             group = [t or "" for t in texts[begin : begin + _GROUP]]
+            special = {i: t for i, t in enumerate(group) if self.special.search(t)}
+            group = ["" if i in special else t for i, t in enumerate(group)]
             cut = [t.replace("\n", " \n").split(" ") for t in group]
             heads = [parts.pop(0) for parts in cut]
             if len(self.known) > MOST_PIECES:
@@ -91,6 +96,8 @@ class TextEncoder:
             learnt = self._learn(new)
             long = {p for p in learnt if len(p) > LONGEST_PIECE or p[-1].isspace()}
             self.known.update(learnt)
+            for i, text in special.items():
+                heads[i] = text
             for head, parts in zip(self._encode(heads), cut):
                 out.append(np.frombuffer(head + b"".join(map(self.known.__getitem__, parts)), np.uint32))
             for p in long:
@@ -98,6 +105,11 @@ class TextEncoder:
         return out
 
 
+def _all_letters(word: str) -> bool:
+    """Whether a word is letters only, also once composed and in lower case, which may split marks off some."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 def _in_run(piece: str) -> bool:
     """Whether a piece shows that its text has white space beside white space, which must stay whole."""
     inner = piece.removeprefix("\n")
