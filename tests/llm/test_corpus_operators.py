@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -147,6 +148,36 @@ def test_edited_copies_among_many_texts_with_one_template(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 400 for i in range(800)}
 
 
+def test_near_copies_with_much_repetition_match_brute_force(spark):
+    draw, texts = random.Random(12), []
+    for i in range(300):
+        sentences = [words(5000 + 40 * i + j, 12) for j in range(12)]
+        text = " ".join(s for s in sentences for _ in range(draw.choice([1, 1, 2, 5, 9])))
+        texts += [text, edited(text, i, draw.randrange(2, 9))]
+
+    def elements(text):
+        """Each shingle once, and once more whenever its count doubles."""
+        parts = text.split()
+        counts = Counter(tuple(parts[i:i + 5]) for i in range(len(parts) - 4))
+        return {(shingle, unit) for shingle, n in counts.items() for unit in range(n.bit_length())}
+
+    sets = [elements(t) for t in texts]
+    alike = [i for i in range(0, 600, 2) if len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])]
+    group = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    joined = [i for i in range(0, 600, 2) if group[i + 1] == i]
+    assert 60 < len(alike) < 290 and set(joined) <= set(alike)
+    assert len(joined) >= 0.99 * len(alike)
+
+
+def test_repeated_ids_and_clashing_columns(spark):
+    texts = [words(5, 50), words(6, 50)]
+    rows = [(1, texts[0], 0, 0, 0), (7, texts[0], 0, 0, 0), (7, texts[1], 0, 0, 0), (None, texts[0], 0, 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, asked int, size int, shingle_set int")
+    found = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {1: (1, True), 7: (7, True)}
+    assert near_duplicates.without_near_duplicates(docs).count() == 4
+
+
 def test_mix_meets_targets(spark):
     docs = [(i, words(i, 20 + i % 50), "en", f"s{i % 4}", 0) for i in range(800)]
     rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")).collect()

@@ -1,12 +1,12 @@
 """Near-duplicate documents by ProbMinHash over weighted word shingles.
 
-Each shingle of a text sends arrivals into the slots of a signature, at a rate equal to its weight;
-a slot keeps the shingle that came first. Two texts agree in a slot with their probability Jaccard
-similarity. A text stops once no later arrival can come first anywhere. Texts that agree in a whole
-band of slots are candidates, and count as linked if the exact Jaccard similarity of their shingle
-sets is high enough.
+A shingle weighs 1, and 1 more each time its count in the text doubles. Each unit of weight is an element
+that sends arrivals into the slots of a signature, as a Poisson process; a slot keeps the element that came
+first. Two texts agree in a slot with their probability Jaccard similarity. A text stops once no later
+arrival can come first anywhere. Texts that agree in a whole band of slots are candidates, and count as
+linked if the exact similarity of the same elements is high enough.
 
-Texts with the same shingles form one class, and only one of a class is compared. In a small group of
+Texts with the same elements form one class, and only one of a class is compared. In a small group of
 texts that agree in a band, each is compared with each. In a large one all are compared with one leader
 first. Those that this doesn't connect with it, such as texts that merely share a common passage, are then
 compared with the whole group, block by block. So every pair of candidates is compared or already connected.
@@ -44,37 +44,46 @@ _BATCH_CHARS = 3_000_000  # text hashed at a time
 _COLUMNS = 4096  # shingles in one matrix product
 
 
-def prob_min_hash(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int, slots: int) -> np.ndarray:
-    """Signatures (texts by slots) of distinct shingles; a text without any keeps zeros.
+def prob_min_hash(elements: np.ndarray, owner: np.ndarray, texts: int, slots: int) -> np.ndarray:
+    """Signatures (texts by slots) of elements of equal weight; a text without any keeps zeros.
 
-    ``owner`` is each shingle's text.
+    ``owner`` is each element's text.
     """
     first = np.full(texts * slots, np.inf)
     signature = np.zeros(texts * slots, np.uint64)
-    time, draw = np.zeros(len(shingles)), shingles.copy()
-    active = np.arange(len(shingles))
+    time, draw = np.zeros(len(elements)), elements.copy()
+    active = np.arange(len(elements))
     while len(active):
         draw[active] += _STEP
         random = mix(draw[active])
-        time[active] -= np.log(((random >> np.uint64(20)).astype(float) + 1) / (1 << 44)) / weights[active]
+        time[active] -= np.log(((random >> np.uint64(20)).astype(float) + 1) / (1 << 44))
         slot = owner[active] * slots + (mix(random) % np.uint64(slots)).astype(np.int64)
         np.minimum.at(first, slot, time[active])
         won = time[active] == first[slot]
-        signature[slot[won]] = shingles[active[won]]
-        # Later arrivals of a shingle matter only while some slot is open to them.
+        signature[slot[won]] = elements[active[won]]
+        # Later arrivals of an element matter only while some slot is open to them.
         active = active[time[active] < first.reshape(texts, slots).max(axis=1)[owner[active]]]
     return signature.reshape(texts, slots)
 
 
-def _distinct(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, how often each occurs, and its text."""
+def weighted_shingles(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of all texts, one for each unit of a shingle's weight, and the text of each."""
     shingles, owner = shingle_hashes(texts, width)
     order = np.lexsort((shingles, owner))
     shingles, owner = shingles[order], owner[order]
     new = np.ones(len(shingles), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
     at = np.flatnonzero(new)
-    return shingles[at], np.diff([*at, len(shingles)]), owner[at]
+    weight = np.frexp(np.diff([*at, len(shingles)]))[1]
+    unit = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    return mix(np.repeat(shingles[at], weight) + unit.astype(np.uint64) * _STEP), np.repeat(owner[at], weight)
+
+
+def _fingerprints(elements: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """One number for the elements of each text, whatever their order."""
+    found = np.zeros(texts, np.uint64)
+    np.add.at(found, owner, mix(elements))
+    return found.view(np.int64)
 
 
 def _batches(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -85,45 +94,42 @@ def _batches(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, shingle_set, bands): a fingerprint of the set of shingles, and of each band's slots.
-
-    A shingle weighs 1 plus the logarithm of its count. Texts without words have nulls.
+    """(doc_id, shingle_set, n_elements, bands): a fingerprint and the number of a text's elements, and a key of
+    each band's slots. Texts without words have a null fingerprint.
     """
     def sign(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for some in _batches(frame):
-                shingles, counts, owner = _distinct(list(some["text"]), width)
                 n = len(some)
-                slots = prob_min_hash(shingles, 1 + np.log(counts), owner, n, BANDS * BAND_SLOTS)
+                elements, owner = weighted_shingles(list(some["text"]), width)
+                slots = prob_min_hash(elements, owner, n, BANDS * BAND_SLOTS)
                 factors = mix(np.arange(1, BAND_SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
                 bands = mix((mix(slots).reshape(n, BANDS, BAND_SLOTS) * factors).sum(axis=2, dtype=np.uint64)).view(np.int64)
-                sets = np.zeros(n, np.uint64)
-                np.add.at(sets, owner, mix(shingles))
-                worded = np.bincount(owner, minlength=n) > 0
+                sizes = np.bincount(owner, minlength=n)
                 yield pd.DataFrame({
                     "doc_id": some["doc_id"].to_numpy(),
-                    "shingle_set": pd.Series(sets.view(np.int64), dtype="Int64").where(worded),
-                    "bands": [b if w else None for b, w in zip(bands, worded)],
+                    "shingle_set": pd.Series(_fingerprints(elements, owner, n), dtype="Int64").where(sizes > 0),
+                    "n_elements": sizes,
+                    "bands": [b if size else None for b, size in zip(bands, sizes)],
                 })
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        sign, "doc_id long, shingle_set long, bands array<long>"
+        sign, "doc_id long, shingle_set long, n_elements long, bands array<long>"
     )
 
 
 def shingle_sets(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, shingles): the distinct shingles of each text."""
+    """(doc_id, shingles): the elements of each text (doc_id, text) whose fingerprint is ``shingle_set``."""
     def collect(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for some in _batches(frame):
-                shingles, _, owner = _distinct(list(some["text"]), width)
+                elements, owner = weighted_shingles(list(some["text"]), width)
                 edges = np.searchsorted(owner, np.arange(len(some) + 1))
-                sets = [shingles[a:b].view(np.int64) for a, b in zip(edges, edges[1:])]
-                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "shingles": sets})
+                right = _fingerprints(elements, owner, len(some)) == some["shingle_set"].to_numpy()
+                sets = [elements[edges[i]:edges[i + 1]].view(np.int64) for i in np.flatnonzero(right)]
+                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[right], "shingles": sets})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        collect, "doc_id long, shingles array<long>"
-    )
+    return docs.mapInPandas(collect, "doc_id long, shingles array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -132,7 +138,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (
-        pairs.join(left, "a").join(right, "b")
+        # Many pairs may have one b: they are joined while short, and then dealt out by a.
+        pairs.join(right, "b").join(left, "a")
         .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
         .where(F.col("common") >= least * (F.col("sizes") - F.col("common")))
         .select("a", "b")
@@ -140,11 +147,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    """``members`` (key, id) of groups of two and more, with the group's size ``n`` and its ``leader``."""
-    # The order differs from group to group, so that one text doesn't lead in band after band.
-    first = F.min(F.struct(F.xxhash64("key", "id"), "id"))["id"]
-    leaders = members.groupBy("key").agg(F.count("*").alias("n"), first.alias("leader")).where("n > 1")
-    return members.join(leaders, "key")
+    """``members`` (key, id, size) of groups of two and more, with the group's ``n``, ``leader`` and ``leader_size``."""
+    # Most keys stand alone. The others are written first, so that Spark knows how few they are.
+    groups = stored(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shingle-groups")
+    grouped = stored(members.join(groups, "key"), "shingle-group-members")
+    # The same order everywhere, so that texts meet the same leader in most of the bands they share.
+    first = F.min(F.struct(F.xxhash64("id"), F.col("id").alias("leader"), F.col("size").alias("leader_size")))
+    return grouped.join(grouped.groupBy("key").agg(first.alias("first")).select("key", "first.leader", "first.leader_size"), "key")
 
 
 def common_shingles(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
@@ -173,23 +182,23 @@ def common_shingles(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndar
 
 
 def _links_in_large_groups(large: DataFrame, found: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that, with those ``found``, connect all similar texts of each group in ``large`` (key, leader, id)."""
+    """Links (a, b) that, with those ``found``, connect all similar texts of each group in ``large`` (key, leader, id, size)."""
     known = stored(connected(found), "shingle-known")
     of_leader = known.select(F.col("id").alias("leader"), F.col("component").alias("led"))
+    # Sizes and numbers of texts come from short rows; the shingles join last, and once.
     members = large.join(known, "id", "left").join(of_leader, "leader", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"),
+        "key", "id", "size", F.coalesce("component", "id").alias("component"),
         (F.coalesce("component", "id") == F.coalesce("led", "leader")).alias("joined"),
     )
-    sized = members.join(sets.select(F.col("doc_id").alias("id"), F.size("shingles").alias("size")), "id")
     # Blocks of texts not joined with the leader come first; a group without any is settled.
     count = lambda which: F.ceil(F.greatest(
         F.sum(F.when(which, F.lit(1))) / BLOCK_TEXTS, F.sum(F.when(which, F.col("size"))) / BLOCK_SHINGLES
     ))
-    counts = sized.groupBy("key").agg(count(~F.col("joined")).alias("apart"), count(F.col("joined")).alias("together")).where("apart > 0")
+    counts = members.groupBy("key").agg(count(~F.col("joined")).alias("apart"), count(F.col("joined")).alias("together")).where("apart > 0")
     number = F.when(F.col("joined"), F.col("apart") + F.pmod(F.xxhash64("id"), "together")).otherwise(F.pmod(F.xxhash64("id"), "apart"))
+    numbered = stored(members.join(counts, "key").withColumn("number", number), "shingle-block-numbers")
     blocks = stored(
-        members.join(counts, "key").withColumn("number", number)
-        .join(sets.withColumnRenamed("doc_id", "id"), "id")
+        numbered.join(sets.withColumnRenamed("doc_id", "id"), "id")
         .groupBy("key", "apart", "number").agg(F.collect_list(F.struct("id", "component", "shingles")).alias("texts")),
         "shingle-blocks",
     )
@@ -212,31 +221,37 @@ def _links_in_large_groups(large: DataFrame, found: DataFrame, sets: DataFrame,
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Group of each document: (doc_id, class_id, component_id, kept), one row per doc_id.
 
-    ``class_id`` is the smallest doc_id with the same set of shingles, ``component_id`` the smallest
+    ``class_id`` is the smallest doc_id with the same weighted shingles, ``component_id`` the smallest
     one reachable over links, and ``kept`` tells whether that is the document itself. A text of fewer
     than ``width`` words is one shingle. Texts that are null or have no word link with nothing. Rows
-    without a doc_id are left out, and rows that repeat one count as one document.
+    without a doc_id are left out. Rows that repeat one count as one document, which belongs to the last class
+    of its texts.
     """
-    signed = stored(signatures(docs.where("doc_id is not null"), width), "shingle-signatures")
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    signed = stored(signatures(known, width), "shingle-signatures")
     classes = signed.where("shingle_set is not null").groupBy("shingle_set").agg(
-        F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands")
+        F.min("doc_id").alias("class_id"), F.first("n_elements").alias("size"), F.first("bands").alias("bands")
     )
-    keyed = classes.select(F.col("class_id").alias("id"), F.posexplode("bands").alias("band", "slots")).select(
-        F.xxhash64("band", "slots").alias("key"), "id"
+    keyed = classes.select(F.col("class_id").alias("id"), "size", "shingle_set", F.posexplode("bands").alias("band", "slots")).select(
+        F.xxhash64("band", "slots").alias("key"), "id", "size", "shingle_set"
     )
     shared = stored(_with_leaders(keyed), "shingle-bands")
+    # Texts of very different sizes can't be similar enough.
+    alike = lambda one, other: F.least(one, other) >= least * F.greatest(one, other)
     led = shared.where("id <> leader")
-    small = led.where(F.col("n") <= SMALL_GROUP).groupBy("key", "leader").agg(F.collect_set("id").alias("ids"))
-    each = small.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a > b")
-    pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).union(each).distinct()
-    wanted = docs.join(shared.select(F.col("id").alias("asked")).distinct(), F.col("doc_id") == F.col("asked"), "left_semi")
-    sets = stored(shingle_sets(wanted, width).dropDuplicates(["doc_id"]), "shingle-sets")
-    found = stored(_similar(pairs, sets, least), "shingle-links")
-    large = shared.where(F.col("n") > SMALL_GROUP).select("key", "leader", "id")
+    small = led.where(F.col("n") <= SMALL_GROUP).groupBy("key", "leader").agg(F.collect_set(F.struct("id", "size")).alias("texts"))
+    each = small.select("texts", F.explode("texts").alias("a")).select("a", F.explode("texts").alias("b")).where("a.id > b.id")
+    each = each.where(alike(F.col("a.size"), F.col("b.size"))).select("a.id", "b.id")
+    pairs = led.where(alike(F.col("size"), F.col("leader_size"))).select(F.col("id").alias("a"), F.col("leader").alias("b")).union(each).distinct()
+    asked = shared.select(F.col("id").alias("asked"), "shingle_set").distinct()
+    wanted = known.join(asked, F.col("doc_id") == F.col("asked")).select("doc_id", "text", "shingle_set")
+    sets = stored(shingle_sets(wanted, width), "shingle-sets")
+    found = stored(_similar(stored(pairs, "shingle-pairs"), sets, least), "shingle-links")
+    large = shared.where(F.col("n") > SMALL_GROUP).select("key", "leader", "id", "size")
     groups = connected(found.union(_links_in_large_groups(large, found, sets, least)))
-    class_of = signed.join(classes.select("shingle_set", "class_id"), "shingle_set", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
-    ).dropDuplicates(["doc_id"])
+    class_of = signed.join(classes.select("shingle_set", "class_id"), "shingle_set", "left").groupBy("doc_id").agg(
+        F.max(F.coalesce("class_id", "doc_id")).alias("class_id")
+    )
     component = F.coalesce("component", "class_id")
     return class_of.join(groups, class_of["class_id"] == groups["id"], "left").select(
         "doc_id", "class_id", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
