@@ -39,6 +39,9 @@ SMALL_GROUP = 16
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 250_000
 
+#: Size of the bitmaps that tell which texts to read again: 32 MB.
+MOST_BITS = 1 << 28
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_CHARS = 3_000_000  # text hashed at a time
 _COLUMNS = 4096  # shingles in one matrix product
@@ -119,17 +122,37 @@ def signatures(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, shingles): the elements of each text (doc_id, text) whose fingerprint is ``shingle_set``."""
+    """(doc_id, shingles): the elements of each text (doc_id, text) whose fingerprint is ``shingle_set``.
+
+    They are cut to 32 bits. Chance matches so raise the similarity with a text of n words by n / 2 ** 32 at most.
+    """
     def collect(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for some in _batches(frame):
                 elements, owner = weighted_shingles(list(some["text"]), width)
                 edges = np.searchsorted(owner, np.arange(len(some) + 1))
                 right = _fingerprints(elements, owner, len(some)) == some["shingle_set"].to_numpy()
-                sets = [elements[edges[i]:edges[i + 1]].view(np.int64) for i in np.flatnonzero(right)]
+                short = elements.astype(np.uint32).view(np.int32)
+                sets = [short[edges[i]:edges[i + 1]] for i in np.flatnonzero(right)]
                 yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[right], "shingles": sets})
 
-    return docs.mapInPandas(collect, "doc_id long, shingles array<long>")
+    return docs.mapInPandas(collect, "doc_id long, shingles array<int>")
+
+
+def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose doc_id is in ``ids``, and a few others: what remains is short enough to shuffle.
+
+    One bit stands for each id's hash, in bitmaps of at most MOST_BITS altogether, which every task gets.
+    """
+    wanted = 16 * ids.count()
+    bits = next((1 << n for n in range(15, MOST_BITS.bit_length()) if 1 << n >= wanted), MOST_BITS)
+    hashed = 1 + F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    at = F.bitmap_bit_position(hashed)
+    maps = ids.groupBy(F.bitmap_bucket_number(hashed).alias("bucket")).agg(F.bitmap_construct_agg(at).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(maps), F.bitmap_bucket_number(hashed) == F.col("bucket")).where(
+        F.getbit(byte, (at % 8).cast("int")) == 1
+    ).select("doc_id", "text")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -243,8 +266,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     each = small.select("texts", F.explode("texts").alias("a")).select("a", F.explode("texts").alias("b")).where("a.id > b.id")
     each = each.where(alike(F.col("a.size"), F.col("b.size"))).select("a.id", "b.id")
     pairs = led.where(alike(F.col("size"), F.col("leader_size"))).select(F.col("id").alias("a"), F.col("leader").alias("b")).union(each).distinct()
-    asked = shared.select(F.col("id").alias("asked"), "shingle_set").distinct()
-    wanted = known.join(asked, F.col("doc_id") == F.col("asked")).select("doc_id", "text", "shingle_set")
+    asked = stored(shared.select(F.col("id").alias("doc_id"), "shingle_set").distinct(), "shingle-asked")
+    wanted = _likely_among(known, asked).join(asked, "doc_id").select("doc_id", "text", "shingle_set")
     sets = stored(shingle_sets(wanted, width), "shingle-sets")
     found = stored(_similar(stored(pairs, "shingle-pairs"), sets, least), "shingle-links")
     large = shared.where(F.col("n") > SMALL_GROUP).select("key", "leader", "id", "size")
