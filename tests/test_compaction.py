@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalwatch.functions.readings import parse_json_struct
+from vitalwatch.sources.manifests import unused_folders
 from vitalwatch.streaming import sinks
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType())])
@@ -26,10 +29,11 @@ def test_compaction_keeps_every_row_once(spark, tmp_path, monkeypatch):
 
     # Stopped after the new files are written, but before they count.
     with monkeypatch.context() as patch:
-        patch.setattr(type(spark), "createDataFrame", lambda *_: 1 / 0)
+        patch.setattr(sinks, "write_manifest", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             sinks.compact_table(spark, path, SCHEMA)
-    assert list(tmp_path.glob("table/batch=compacted-*"))
+    unused = unused_folders(spark, path)
+    assert [p.name for p in tmp_path.glob("table/batch=compacted-*")] == [os.path.basename(u) for u in unused]
     assert ids(spark, path) == list(range(40))
 
     sinks.compact_table(spark, path, SCHEMA)
@@ -42,6 +46,10 @@ def test_compaction_keeps_every_row_once(spark, tmp_path, monkeypatch):
     assert ids(spark, path) == list(range(50))
     sinks.replace_table(spark.range(5), path)
     assert ids(spark, path) == list(range(5))
+    for folder in unused_folders(spark, path):
+        shutil.rmtree(folder)
+    sinks.write_batch(spark.range(5, 7), path, "w", 5)
+    assert ids(spark, path) == list(range(7)) and unused_folders(spark, path) == []
 
 
 def test_quoted_non_finite_values_are_text(spark):

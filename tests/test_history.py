@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalwatch.operators.envelopes import grade_readings, parse_metric_envelopes, with_event_time
 from vitalwatch.operators.history import alert_preview, readings_by_level, write_history_layout
+from vitalwatch.streaming.monitor import read_alerts, read_history
 
 
 def test_layout_prunes_lookups(spark, sf001):
@@ -61,10 +62,10 @@ def test_backfill_rerun_leaves_one_copy(spark, sf001):
 
     store = tempfile.mkdtemp(prefix="vitalwatch-backfill-")
     regrade_history(spark, sf001, store)
-    first = spark.read.parquet(f"{store}/sensor_readings").count(), spark.read.parquet(f"{store}/alerts").count()
+    first = read_history(spark, store).count(), read_alerts(spark, store).count()
     regrade_history(spark, sf001, store)
-    history = spark.read.parquet(f"{store}/sensor_readings")
-    alerts = spark.read.parquet(f"{store}/alerts")
+    history = read_history(spark, store)
+    alerts = read_alerts(spark, store)
     assert (history.count(), alerts.count()) == first
     assert history.select("publish_id").distinct().count() == history.count()
     assert alerts.count() == history.filter(F.col("alertLevel").isin("warning", "critical")).count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from vitalwatch import live
+from vitalwatch.plans.registries import read_registry
 from vitalwatch.plans.replaying import replay_file
 from vitalwatch.sources.files import read_readings_csv
 from vitalwatch.sources.topic_log import read_log, stream_log
@@ -46,6 +47,30 @@ def test_messages_and_rows_reach_the_given_functions(spark, tmp_path):
     assert copied == [("sensor_readings", 2), ("alerts", 1), ("documents", 2)]
 
 
+COPIED = []
+
+
+def copy_rows(table, rows, batch_id):
+    COPIED.append((table, rows.count()))
+
+
+def test_registries_command_and_a_copy_function_by_name(spark, tmp_path, capsys):
+    # Made-up registry files.
+    patients, devices, store = tmp_path / "patients.csv", tmp_path / "devices.csv", f"{tmp_path}/registries"
+    patients.write_text("patientId,name,dateOfBirth,gender,ward,medicalHistory,assignedDevices\nP-1,A,1950-02-28,F,ICU,[],[]\nP-2,,,M,ICU,[],[]\n")
+    devices.write_text("deviceId,type,manufacturer,capabilities,patientId,installedAt\nD-1,x,y,[],P-1,\nD-1,x,y,[],P-2,\n")
+    live.main(["registries", "--patients", str(patients), "--devices", str(devices), "--store", store])
+    assert capsys.readouterr().out.splitlines()[-2:] == ["patients: 2 rows, loaded", "devices: 2 rows, refused, 1 repeated keys"]
+    live.main(["registries", "--patients", f"{tmp_path}/missing.csv", "--store", store])
+    assert read_registry(spark, f"{store}/patients").count() == 2
+
+    csv, log = tmp_path / "readings.csv", f"{tmp_path}/log"
+    csv.write_text(HEADER + reading("P-0001", 200.0))
+    live.main(["replay", str(csv), "--log", log])
+    live.main(["archive", "--log", log, "--store", f"{tmp_path}/archive", "--once", "--copy-to", f"{__name__}:copy_rows"])
+    assert COPIED == [("documents", 1)]
+
+
 def test_line_breaks_and_part_numbers_of_readings_files(spark, tmp_path):
     folder = tmp_path / "export"
     folder.mkdir()

@@ -6,12 +6,14 @@ import os
 import tempfile
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitalwatch.functions.lists import format_list_text, parse_list_text
 from vitalwatch.operators import registry as reg
-from vitalwatch.plans.registries import read_csv_back, replace_registry, write_csv
+from vitalwatch.plans.registries import read_csv_back, read_registry, replace_registry, write_csv
 from vitalwatch.sources.files import read_devices_csv, read_patients_csv
+from vitalwatch.sources.manifests import unused_folders
 
 # Made-up patient file for the test, with quoted commas, a double-quoted list and a bad date.
 PATIENTS_CSV = """patientId,name,dateOfBirth,gender,ward,medicalHistory,assignedDevices
@@ -63,10 +65,20 @@ def test_duplicate_keys_keep_the_old_registry(spark):
     dup = good.unionByName(good.limit(1))
     report = replace_registry(dup, "patientId", path, "patients")
     assert not report.written and report.repeated_keys == 1
-    assert spark.read.parquet(path).count() == 3
+    assert read_registry(spark, path).count() == 3
+    assert [r.row_count for r in read_registry(spark, f"{path}_rejected").collect()] == [2]
     smaller = good.filter("patientId = 'P-0001'")
     assert replace_registry(smaller, "patientId", path, "patients").written
-    assert [r.patientId for r in spark.read.parquet(path).collect()] == ["P-0001"]
+    assert [r.patientId for r in read_registry(spark, path).collect()] == ["P-0001"]
+
+
+def test_a_load_that_stops_midway_keeps_the_old_registry(spark, tmp_path):
+    path, stop = str(tmp_path / "devices"), F.raise_error(F.lit("disk full"))
+    assert replace_registry(spark.range(5).withColumnRenamed("id", "deviceId"), "deviceId", path, "devices").rows == 5
+    broken = spark.range(100, numPartitions=8).select(F.when(F.col("id") < 90, F.col("id")).otherwise(stop).alias("deviceId"))
+    with pytest.raises(Exception, match="disk full"):
+        replace_registry(broken, "deviceId", path, "devices")
+    assert read_registry(spark, path).count() == 5 and len(unused_folders(spark, path)) == 1
 
 
 def test_device_typing_and_export_round_trip(spark):

@@ -60,6 +60,7 @@ JOBS = {
     # Registries
     "load_patient_registry": registries.load_patient_registry,
     "load_device_registry": registries.load_device_registry,
+    "initialize_registries": registries.initialize_registries,
     "duplicate_patient_keys": registries.duplicate_patient_keys,
     "duplicate_device_keys": registries.duplicate_device_keys,
     "invalid_patient_rows": registries.invalid_patient_rows,

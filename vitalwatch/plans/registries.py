@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalwatch.functions.times import parse_iso_utc
 from vitalwatch.operators import registry as reg
@@ -14,6 +15,7 @@ from vitalwatch.operators.envelopes import parse_metric_envelopes
 from vitalwatch.plans.common import log_batch
 from vitalwatch.session import run_folder
 from vitalwatch.sources.files import csv_cells, read_devices_csv, read_patients_csv
+from vitalwatch.sources.manifests import Manifest, read_folders, read_live, write_folder, write_manifest
 from vitalwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,26 +32,30 @@ class LoadReport:
 
 
 def replace_registry(typed: DataFrame, key: str, path: str, name: str) -> LoadReport:
-    """Validate unique keys, then replace the registry table at ``path`` whole.
+    """Write the rows to a new folder of the registry at ``path``, and let it replace the old one if all keys are unique.
 
-    With repeated keys nothing is written, the old table stays, and the repeated keys are written
-    beside it (``<path>_rejected``) for review. The input is cached so validation, count and write
-    read it once.
+    The rows are counted as they are written, and their keys are checked where they were written, so the source
+    is read once and nothing is cached. With repeated keys, or when the load stops midway, the old
+    registry stays; the repeated keys then are in ``<path>_rejected``. Read it with ``read_registry``.
     """
-    rows = typed.persist()
-    try:
-        n = rows.count()
-        repeated = reg.duplicate_keys(rows, key)
-        n_repeated = repeated.count()
-        if n_repeated:
-            repeated.write.mode("overwrite").parquet(f"{path}_rejected")
-            log.error("%s: %d repeated %s values, registry left unchanged", name, n_repeated, key)
-            return LoadReport(name, n, n_repeated, False)
-        rows.write.mode("overwrite").parquet(path)
-        log.info("%s: loaded %d rows", name, n)
-        return LoadReport(name, n, 0, True)
-    finally:
-        rows.unpersist()
+    spark, seen = typed.sparkSession, Observation()
+    folder = write_folder(typed.observe(seen, F.count(F.lit(1)).alias("rows")), path, name)
+    n = seen.get["rows"]
+    repeated = reg.duplicate_keys(read_folders(spark, path, [folder], typed.schema), key)
+    n_repeated = repeated.count()
+    if n_repeated:
+        rejected = write_folder(repeated, f"{path}_rejected", name)
+        write_manifest(spark, f"{path}_rejected", Manifest({name: rejected}))
+        log.error("%s: %d repeated %s values, registry left unchanged, see %s_rejected", name, n_repeated, key, path)
+        return LoadReport(name, n, n_repeated, False)
+    write_manifest(spark, path, Manifest({name: folder}))
+    log.info("%s: loaded %d rows", name, n)
+    return LoadReport(name, n, 0, True)
+
+
+def read_registry(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The registry at ``path`` as its last good load left it."""
+    return read_live(spark, path, schema)
 
 
 def load_patient_registry(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,6 +72,23 @@ def load_device_registry(spark: SparkSession, tables: str) -> DataFrame:
     return typed
 
 
+def start_registries(patients: DataFrame | None, devices: DataFrame | None, store: str) -> list[LoadReport]:
+    """Load both registries under ``store``, each from its file's rows as text; report on those that were given.
+
+    Neither load depends on the other: without a file, or with repeated keys, a registry stays as it was.
+    """
+    loads = [("patients", patients, reg.type_patients, "patientId"), ("devices", devices, reg.type_devices, "deviceId")]
+    return [replace_registry(typed(rows), key, f"{store}/{name}", name) for name, rows, typed, key in loads if rows is not None]
+
+
+def initialize_registries(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the patient and the device file into new registries, and report how each load went."""
+    store = run_folder(spark, "registries")
+    reports = start_registries(read_table(spark, tables, "patient_roster"), read_table(spark, tables, "device_roster"), store)
+    rows = [(r.table, r.rows, r.repeated_keys, r.written, read_registry(spark, f"{store}/{r.table}").count() if r.written else 0) for r in reports]
+    return spark.createDataFrame(rows, "registry string, rows_read bigint, repeated_keys bigint, loaded boolean, rows_stored bigint")
+
+
 def duplicate_patient_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Patient ids occurring more than once in the patient file."""
     return reg.duplicate_keys(read_table(spark, tables, "patient_roster"), "patientId")

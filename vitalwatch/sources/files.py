@@ -39,6 +39,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None when it is absent."""
+    if not path_exists(spark, path):
+        return None
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file beside ``path``, then put it in place of the old one in a single rename."""
+    sc = spark.sparkContext
+    fs, part = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex[:12]}")
+    stream = fs.create(part)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    rename = sc._jvm.org.apache.hadoop.fs.Options.Rename
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(part.toUri(), sc._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(part), fs.makeQualified(_fs_and_path(spark, path)[1]), options)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a one-line marker file (a folder holding one text file)."""
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)

@@ -1,8 +1,7 @@
 """Stateful streaming tallies kept across restarts: alerts per patient window, topic load per
 minute and running totals per level.
 
-Late rows must still count, so there is no watermark: state lives in the checkpoint's state store
-(use the RocksDB provider for large state). Each micro-batch emits only the groups it changed
+Late rows must still count, so there is no watermark: state lives in RocksDB, beside the checkpoint. Each micro-batch emits only the groups it changed
 (update mode) into its own retry-safe partition, and the current table is the latest update of
 each key.
 """
@@ -18,6 +17,10 @@ from vitalwatch.streaming.monitor import graded_stream
 from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, read_latest_updates, write_batch, writer_id
 from vitalwatch.vocabulary import CRITICAL, WARNING
 
+#: Setting that names the state store, and the one kept on disk.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def alert_window_counts(log: DataFrame, minutes: int = 10) -> DataFrame:
     """Warnings and criticals per patient and event-time window aligned to whole UTC marks."""
@@ -63,21 +66,30 @@ def start_update_table(
     name: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, each batch's changed groups to its own partition."""
+    """Run a streaming aggregate in update mode, each batch's changed groups to its own folder.
+
+    Its state is kept by RocksDB on the executors' disks, since tallies without a watermark outgrow the heap. A
+    query that resumes keeps the store that its checkpoint began with.
+    """
     spark = aggregate.sparkSession
     writer = writer_id(spark, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, writer, batch_id)
 
-    return (
-        aggregate.writeStream.queryName(name)
-        .outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # read when the query starts
+    try:
+        return (
+            aggregate.writeStream.queryName(name)
+            .outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER))
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalwatch.operators.archive import archive_log_line, parse_documents, route_archive, tag_ingest
 from vitalwatch.sources.tables import spread
-from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, CopyTo, batch_tag, read_batches, write_batch, writer_id
+from vitalwatch.streaming.sinks import DEFAULT_TRIGGER, CopyTo, read_batches, read_one_batch, write_batch, writer_id
 
 DOCUMENT_COLUMNS = ("publish_id", "collection", "kafka_topic", "raw", "is_object", "fields", "received_at")
 DOCUMENT_SCHEMA = T.StructType(
@@ -64,8 +64,8 @@ def store_batch(raw: DataFrame, batch_id: int, store: ArchiveStore, writer: str,
     docs = archive_documents(spread(raw)).withColumn("line", archive_log_line(F.col("kafka_topic")))
     write_batch(docs.select(*DOCUMENT_COLUMNS, "line"), store.documents, writer, batch_id, partition_by=("collection",))
     if copy_to:
-        written = read_batches(raw.sparkSession, store.documents, STORED_SCHEMA, batch_tag(writer, batch_id))
-        copy_to("documents", written, batch_id)
+        written = read_one_batch(raw.sparkSession, store.documents, writer, batch_id, STORED_SCHEMA)
+        copy_to("documents", docs if written is None else written, batch_id)
 
 
 def start_archive(

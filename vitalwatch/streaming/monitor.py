@@ -103,7 +103,7 @@ def store_batch(
     """Handle one micro-batch of graded readings: history, alerts, summary and console preview.
 
     The history is written once, stamped with one processing time. The alerts and the counts are
-    then read back from that written partition, so the batch is parsed once, nothing is cached,
+    then read back from that written folder, so the batch is parsed once, nothing is cached,
     and the alerts table holds exactly the history's alert rows even if an executor is lost. An
     empty batch writes nothing (``nonempty`` says the caller has already checked); a batch
     without alerts leaves the alerts table alone. ``copy_to`` then gets the written rows of each table.
@@ -113,7 +113,9 @@ def store_batch(
     spark = batch.sparkSession
     stamped = batch.withColumn("processed_at", F.current_timestamp()).select(*HISTORY_COLUMNS)
     write_batch(stamped, store.history, writer, batch_id)
-    written = read_one_batch(spark, store.history, writer, batch_id).select(*HISTORY_COLUMNS)
+    written = read_one_batch(spark, store.history, writer, batch_id, HISTORY_SCHEMA)
+    # A retry may find its history merged with older batches, and its alerts still missing.
+    written = stamped if written is None else written.select(*HISTORY_COLUMNS)
     if copy_to:
         copy_to("sensor_readings", written, batch_id)
     counts = written.agg(

@@ -1,8 +1,8 @@
 """Retry-safe table writes from micro-batches, and the shared pieces of every streaming job.
 
-Each micro-batch writes into its own ``batch=<writer>_<id>`` partition with dynamic overwrite, so a
-batch that is retried after a crash replaces its own earlier output instead of duplicating it. The
-writer id is fixed per checkpoint, so a fresh checkpoint never overwrites an older run's rows.
+Each micro-batch writes a folder of its own, which counts once the table's manifest names it. A batch that
+is retried after a crash takes the place of its earlier folder instead of duplicating it. The writer
+id is fixed per checkpoint, so a fresh checkpoint never replaces an older run's rows.
 """
 
 from __future__ import annotations
@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalwatch.sources.files import path_exists, read_marker, write_marker
-
-BATCH_COLUMN = "batch"
+from vitalwatch.sources.files import read_marker, write_marker
+from vitalwatch.sources.manifests import (
+    BATCH_COLUMN,
+    Manifest,
+    read_folders,
+    read_live,
+    read_manifest,
+    write_folder,
+    write_manifest,
+)
 
 #: Gets a table's name, the rows that a micro-batch added to it, and the batch's id.
 CopyTo = Callable[[str, DataFrame, int], None]
 
-# Compacted batches, and the folder that lists which batches each of them replaced.
-_COMPACTED, _REPLACED = "compacted-", "_replaced"
-
 # The monitor's trigger: a micro-batch every ten seconds.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -40,87 +44,61 @@ def writer_id(spark: SparkSession, checkpoint: str) -> str:
 
 
 def batch_tag(writer: str, batch_id: int) -> str:
-    """Partition value of one micro-batch of one writer."""
+    """Name of one micro-batch of one writer."""
     return f"{writer}_{batch_id:012d}"
 
 
-def write_batch(
-    rows: DataFrame,
-    path: str,
-    writer: str,
-    batch_id: int,
-    partition_by: tuple[str, ...] = (),
-    fmt: str = "parquet",
-) -> None:
-    """Write one micro-batch's rows, replacing whatever an earlier attempt of it wrote."""
-    tagged = rows.withColumn(BATCH_COLUMN, F.lit(batch_tag(writer, batch_id)))
-    (
-        tagged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH_COLUMN)
-        .format(fmt)
-        .save(path)
-    )
+def write_batch(rows: DataFrame, path: str, writer: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows, replacing whatever an earlier attempt of it wrote.
 
+    A batch that has since been merged with others is there already, and stays as it is.
+    """
+    spark, tag = rows.sparkSession, batch_tag(writer, batch_id)
+    if batch_id <= read_manifest(spark, path).merged.get(writer, -1):
+        return
+    folder = write_folder(rows, path, tag, partition_by)
+    before = read_manifest(spark, path)
+    write_manifest(spark, path, Manifest(before.folders | {tag: folder}, before.merged))
 
-def replace_table(rows: DataFrame, path: str) -> None:
-    """Replace all batches at ``path`` by one that holds ``rows``; later batches are added beside it."""
-    rows.withColumn(BATCH_COLUMN, F.lit("backfill")).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(path)
 
+def _merged(manifest: Manifest, name: str, folder: str) -> Manifest:
+    """The manifest of a table whose batches one folder replaces; none of them is written again."""
+    merged = dict(manifest.merged)
+    for writer, _, batch_id in (tag.rpartition("_") for tag in manifest.folders):
+        if writer:
+            merged[writer] = max(merged.get(writer, -1), int(batch_id))
+    return Manifest({name: folder}, merged)
 
-def read_one_batch(spark: SparkSession, path: str, writer: str, batch_id: int) -> DataFrame:
-    """The rows one micro-batch wrote at ``path`` (one partition folder)."""
-    return spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch_tag(writer, batch_id)}")
 
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Replace all batches at ``path`` by one that holds ``rows``; later batches are added beside it."""
+    folder = write_folder(rows, path, "backfill")
+    write_manifest(rows.sparkSession, path, _merged(read_manifest(rows.sparkSession, path), "backfill", folder))
 
-def _tagged(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    """A table of batches, without those that a compaction replaced or has not finished.
 
-    The schema also holds where only empty batches were written.
-    """
-    if schema is None:
-        rows = spark.read.parquet(path)
-    else:
-        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])).parquet(path)
-    batch, done = F.col(BATCH_COLUMN), []
-    if path_exists(spark, f"{path}/{_REPLACED}"):
-        done = spark.read.schema("compacted string, replaced string").parquet(f"{path}/{_REPLACED}").collect()
-    finished = ~batch.startswith(_COMPACTED) | batch.isin([r["compacted"] for r in done])
-    return rows.where(finished & ~batch.isin([r["replaced"] for r in done]))
+def read_one_batch(spark: SparkSession, path: str, writer: str, batch_id: int, schema: T.StructType | None = None) -> DataFrame | None:
+    """The rows one micro-batch wrote at ``path``, or None once they were merged with those of others."""
+    folder = read_manifest(spark, path).folders.get(batch_tag(writer, batch_id))
+    return read_folders(spark, path, [folder], schema).drop(BATCH_COLUMN) if folder else None
 
 
 def compact_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Rewrite all batches at ``path`` as one batch of few, large files (``advisoryPartitionSizeInBytes`` each).
+    """Rewrite all batches at ``path`` as one folder of few, large files (``advisoryPartitionSizeInBytes`` each).
 
-    Readers turn to the new batch at the moment when the list of those it replaces appears, so a compaction
-    that stops midway changes nothing. The replaced folders stay, hidden from readers, until the table is
-    replaced. A micro-batch that is retried afterwards stays hidden too, since the new batch holds its rows.
+    Readers turn to it when the manifest does, so a compaction that stops midway changes nothing. The replaced
+    folders stay until you delete them.
     """
-    if not path_exists(spark, path):
-        return
-    live = _tagged(spark, path, schema)
-    batches = [r[0] for r in live.select(BATCH_COLUMN).distinct().collect()]
-    if len(batches) < 2:
+    before = read_manifest(spark, path)
+    if len(before.folders) < 2:
         return
-    name = f"{_COMPACTED}{uuid.uuid4().hex[:12]}"
-    rows = live.where(F.col(BATCH_COLUMN).isin(batches)).drop(BATCH_COLUMN).hint("rebalance")
-    rows.withColumn(BATCH_COLUMN, F.lit(name)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
-    replaced = spark.createDataFrame([(name, b) for b in batches], "compacted string, replaced string")
-    replaced.coalesce(1).write.mode("append").parquet(f"{path}/{_REPLACED}")
+    rows = read_folders(spark, path, list(before.folders.values()), schema).drop(BATCH_COLUMN)
+    folder = write_folder(rows.hint("rebalance"), path, "compacted")
+    write_manifest(spark, path, _merged(before, "compacted", folder))
 
 
-def read_batches(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, batch: str | None = None
-) -> DataFrame:
-    """All rows written by ``write_batch`` at ``path``, or those of one batch, without the batch column.
-
-    Before the first non-empty batch nothing exists at ``path``; with a ``schema`` that reads as
-    an empty table.
-    """
-    if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = _tagged(spark, path, schema)
-    return (rows if batch is None else rows.where(F.col(BATCH_COLUMN) == batch)).drop(BATCH_COLUMN)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows written by ``write_batch`` at ``path``; with a ``schema``, a table without any batch reads as empty."""
+    return read_live(spark, path, schema)
 
 
 def read_latest_updates(
@@ -131,9 +109,7 @@ def read_latest_updates(
     Batch tags sort in batch order, and ``max_by`` combines map-side, so a key updated in many
     batches never gathers in one task.
     """
-    if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    updates = _tagged(spark, path, schema)
+    updates = read_folders(spark, path, list(read_manifest(spark, path).folders.values()), schema)
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     return updates.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
