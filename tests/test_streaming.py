@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
 from vitalwatch.operators.envelopes import filter_alerts, grade_readings, parse_metric_envelopes
+from vitalwatch.plans import monitoring, streams
 from vitalwatch.sources.tables import LOG_SCHEMA, stream_folder
 from vitalwatch.streaming import aggregates as agg
 from vitalwatch.streaming import archive as arch
@@ -84,6 +85,26 @@ def test_latest_skips_messages_published_before_first_start(spark, split_log):
     assert not os.path.exists(f"{root}/store/sensor_readings")
 
 
+def test_messages_after_an_interrupted_first_start_are_kept(spark, split_log, monkeypatch, tmp_path):
+    path, log = split_log
+    log.limit(10).write.parquet(f"{tmp_path}/log")
+    stream = lambda: stream_folder(spark, f"{tmp_path}/log", LOG_SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(mon, "write_marker", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            mon.skip_earlier_messages(stream(), f"{tmp_path}/ckpt", "latest")
+    log.where("topic = 'patient.oxygen'").limit(7).write.mode("append").parquet(f"{tmp_path}/log")
+    run_to_end(mon.start_monitor_store(stream(), f"{tmp_path}/store", f"{tmp_path}/ckpt", ONCE))
+    assert mon.read_history(spark, f"{tmp_path}/store").count() == 7
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_joined_to_the_catalog_equals_the_batch_join(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    wanted = monitoring.attach_metric_config(spark, tables).collect()
+    assert wanted and as_multiset(streams.metric_config_stream(spark, tables).collect()) == as_multiset(wanted)
+
+
 def test_alert_publisher_messages(spark, split_log):
     path, log = split_log
     root = tempfile.mkdtemp(prefix="vitalwatch-publish-")

@@ -49,6 +49,7 @@ JOBS = {
     "alert_counts_per_window": streams.alert_counts_per_window,
     "topic_rates_per_minute": streams.topic_rates_per_minute,
     "archive_stream": streams.archive_stream,
+    "metric_config_stream": streams.metric_config_stream,
     # Archive
     "parse_archive_documents": archiving.parse_archive_documents,
     "route_archive_collections": archiving.route_archive_collections,

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalwatch.plans.common import log_stream
 from vitalwatch.session import run_folder
+from vitalwatch.sources.tables import read_table
 from vitalwatch.sources.topic_log import DERIVED_LOG_SCHEMA, read_log
 from vitalwatch.streaming import aggregates as agg
 from vitalwatch.streaming import archive as arch
+from vitalwatch.streaming import enrichment as enr
 from vitalwatch.streaming import monitor as mon
 from vitalwatch.streaming.sinks import run_to_end
 
@@ -85,6 +87,14 @@ def running_level_totals(spark: SparkSession, tables: str) -> DataFrame:
     return result.select("alertLevel", "readings")
 
 
+def metric_config_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Join the log to the metric catalog as a stream; return the readings with their units and bands."""
+    root = run_folder(spark, "metric-config")
+    log, catalog = log_stream(spark, tables), read_table(spark, tables, "metric_catalog")
+    run_to_end(enr.start_readings_with_config(log, catalog, f"{root}/table", f"{root}/checkpoint", RUN_ONCE))
+    return enr.read_readings_with_config(spark, f"{root}/table", enr.readings_with_config(log, catalog).schema)
+
+
 def archive_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Run the archive over the whole log; return the stored documents."""
     root = run_folder(spark, "archive")

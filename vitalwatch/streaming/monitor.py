@@ -23,7 +23,7 @@ from vitalwatch.operators.envelopes import (
 )
 from vitalwatch.functions.readings import READING_SCHEMA
 from vitalwatch.operators.history import HISTORY_COLUMNS, alert_preview
-from vitalwatch.sources.files import read_marker, write_marker
+from vitalwatch.sources.files import path_exists, read_marker, write_marker
 from vitalwatch.sources.tables import spread
 from vitalwatch.sources.topic_log import Send, sender
 from vitalwatch.streaming.sinks import (
@@ -90,7 +90,8 @@ def skip_earlier_messages(log_stream: DataFrame, checkpoint: str, starting: str)
     if starting != "latest":
         raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
     spark, marker = log_stream.sparkSession, f"{checkpoint}.start"
-    if read_marker(spark, marker) is None:
+    # A start that stopped before it left its mark has skipped them too, and what came since must count.
+    if read_marker(spark, marker) is None and not path_exists(spark, f"{checkpoint}/commits/0"):
         skipping = log_stream.writeStream.foreachBatch(lambda batch, batch_id: None)
         run_to_end(skipping.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         write_marker(spark, marker, "earlier messages skipped")
