@@ -178,6 +178,15 @@ def test_repeated_ids_and_clashing_columns(spark):
     assert near_duplicates.without_near_duplicates(docs).count() == 4
 
 
+def test_columns_named_like_those_of_the_operators(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], 7, 7), (2, [1.0, 0.1], 7, 7)], "vec_id long, embedding array<double>, links int, vector int")
+    assert [r.component_id for r in embedding_duplicates.near_duplicate_vectors(vectors).collect()] == [1, 1]
+    docs = spark.createDataFrame([(i, words(i, 30), "a", 5, 6, 7) for i in range(40)], "doc_id long, text string, source string, times int, col int, copy int")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {(r.times, r.col, r.copy) for r in mixed.collect()} == {(5, 6, 7)}
+    assert mixed.count() == 60
+
+
 def test_mix_meets_targets(spark):
     docs = [(i, words(i, 20 + i % 50), "en", f"s{i % 4}", 0) for i in range(800)]
     rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")).collect()

@@ -110,6 +110,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     vector itself. Vectors without a direction link with nothing, and vectors of different sizes never
     link. Columns other than vec_id and embedding are ignored.
     """
+    vectors = vectors.select("vec_id", "embedding")
     distinct = stored(usable_vectors(vectors), "vectors")
     links = stored(vector_links(distinct, least), "vector-links")
     groups = connected(links.where("a <> b"))

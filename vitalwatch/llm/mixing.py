@@ -153,7 +153,11 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
         copies, docs["doc_id"].eqNullSafe(copies["of_id"]) & docs["source"].eqNullSafe(copies["of_source"])
     )
     worded = matched.where(count_words(docs["text"]) > 0)
-    return worded.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("times")))).drop("col")
+    number = "copy"
+    while number in docs.columns:
+        number += "_"
+    repeated = F.explode(F.sequence(F.lit(1), copies["times"])).alias(number)
+    return worded.select(*[docs[c] for c in docs.columns], repeated).drop(number)
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
