@@ -166,9 +166,9 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def read_csv_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A written CSV read back with every cell as text."""
-    return csv_cells(spark, path, ", ".join(f"`{c}` string" for c in columns))
+def read_csv_back(spark: SparkSession, path: str, columns: list[str], line_no: str | None = None) -> DataFrame:
+    """A written CSV read back with every cell as text, after its position as ``line_no``."""
+    return csv_cells(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in columns]), line_no)
 
 
 def export_patients_csv(spark: SparkSession, tables: str) -> DataFrame:

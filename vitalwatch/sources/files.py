@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalwatch.operators.positions import number_rows
+from vitalwatch.sources.csv_records import csv_records
 from vitalwatch.sources.tables import READINGS_FILE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -80,28 +81,29 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return None if row is None else row[0]
 
 
-def csv_cells(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The cells of a CSV file or folder with a header, every one as text.
+def csv_cells(spark: SparkSession, path: str, schema: T.StructType, line_no: str | None = None) -> DataFrame:
+    """The cells of a CSV file or folder with a header, after each record's position from 0 on as ``line_no``.
 
     Quoted cells keep commas, quotes, line breaks and outer spaces. An empty cell is null, and one of two
-    quotes is empty text: the reader would take both for null unless null had a name that no cell has.
+    quotes is empty text: the parser would take both for null unless null had a name that no cell has.
+    Files follow each other by their part number, then by name; one without a number comes first.
     """
-    return (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("nullValue", uuid.uuid4().hex)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-    )
-
-
-def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    options = {
+        "quote": '"', "escape": '"', "multiLine": "true", "nullValue": uuid.uuid4().hex, "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE",
+    }
+    records = csv_records(spark, path)
+    if line_no:
+        part = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).try_cast("bigint")
+        records = number_rows(records, [], F.struct(part, "file", "block"), [F.col("line").asc()], name=line_no, start=0)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    cells = records.withColumn("cells", F.from_csv("record", fields, options))
+    return cells.select(*([line_no] if line_no else []), "cells.*")
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, schema: T.StructType, line_no: str | None = None
+) -> DataFrame | None:
     """Read a CSV file with a header, every cell as text; quoted cells keep commas and quotes.
 
     A missing file is reported and gives None, so a caller can keep its previous table.
@@ -109,7 +111,7 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     if not path_exists(spark, path):
         log.warning("file not found, nothing loaded: %s", path)
         return None
-    return csv_cells(spark, path, schema)
+    return csv_cells(spark, path, schema, line_no)
 
 
 def read_patients_csv(spark: SparkSession, path: str) -> DataFrame | None:
@@ -122,30 +124,10 @@ def read_devices_csv(spark: SparkSession, path: str) -> DataFrame | None:
     return read_csv_text(spark, path, DEVICE_FILE_SCHEMA)
 
 
-def number_file_lines(rows: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: each row's zero-based position in the files that ``rows`` were just read from.
-
-    Files follow each other by their part number, then by name; one without a number comes first.
-    """
-    number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1)
-    placed = rows.withColumns({
-        "_file": F.struct(number.try_cast("bigint").alias("part"), F.input_file_name().alias("path")),
-        "_row": F.monotonically_increasing_id(),
-    })
-    # The upper bits of the row id name the part of the file that one task read.
-    bucket = F.struct("_file", F.shiftright("_row", 33).alias("split"))
-    return number_rows(placed, [], bucket, [F.col("_row").asc()], name=name, start=0).drop("_file", "_row")
-
-
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame | None:
     """The readings file with a fixed schema, or None when it is missing.
 
-    File order is not kept by a distributed read, so the file must carry its order: readings
-    written by ``export_readings_csv`` are sorted by line, and this reader numbers them by their
-    position in the file (part number, then offset within it) as ``line_no``. Quoted cells may hold
-    line breaks, so each file is read by one task: write a large log as many part files.
+    ``line_no`` is each reading's position in the file, or in the folder of part files that
+    ``export_readings_csv`` writes. A large file is read by many tasks.
     """
-    rows = read_csv_text(spark, path, READINGS_CSV_SCHEMA)
-    if rows is None:
-        return None
-    return number_file_lines(rows, "line_no").select("line_no", *[f.name for f in READINGS_CSV_SCHEMA.fields])
+    return read_csv_text(spark, path, READINGS_CSV_SCHEMA, "line_no")
