@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitalwatch.llm import (
@@ -234,10 +236,38 @@ def test_likely_phone_follows_its_clear_mention(spark):
     assert ("phone", 5, 17) in spans
     tokens_of = personal_data.open_tokens("call +15550100001 or 15550100001 now")
     alone = personal_data.token_probabilities(personal_data.open_tokens("call 15550100001 now"), field)[0]
-    together = personal_data.token_probabilities(tokens_of, field)[1]
+    together = personal_data.token_probabilities(tokens_of, field, np.array([personal_data.LABELS.index("phone"), 0]))[1]
     assert together[personal_data.LABELS.index("phone")] > alone[personal_data.LABELS.index("phone")]
 
 
+def test_one_clear_mention_decides_all_later_ones():
+    # Invented phone numbers; the later mentions lack the plus sign that the pattern needs.
+    size = len(personal_data.LABELS)
+    unary = np.zeros((personal_data.FEATURES, size))
+    unary[0, 0] = 1.0  # every token is rather none, taken by itself
+    field = personal_data.RandomField(unary, np.zeros((size, size)), 6 * np.eye(size))
+    later = " and then again ".join(["15550100001"] * 20)
+    found = personal_data.find_personal_data(f"call +15550100001 or {later} but not 4711", field)
+    assert [s.kind for s in found] == ["phone"] + ["likely_phone"] * 20
+    assert personal_data.find_personal_data(f"{later} but not 4711", field) == []
+
+
+def test_quality_measures_match_brute_force(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(["a", "b", "é", "a b a", " ", "  ", "\n", "\t", "\x0b", "#", "\u00a0"], k=draw.randrange(0, 90))) for _ in range(300)]
+    found = {r.doc_id: r for r in quality.measure_documents(table(spark, [*texts, None]).withColumn("source", F.lit("s"))).collect()}
+    for i, text in enumerate([*texts, ""]):
+        parts = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(parts[k : k + 3]) for k in range(len(parts) - 2)]
+        covered = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        r = found[i]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(parts), sum(map(len, parts)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered)
+        )
+        assert r.base_failed == (len(parts) < 50 or 100 * len(covered) > 50 * len(parts))
+
+
 def test_held_out_language(spark):
     letters = {"en": "abcde", "fr": "vwxyzé"}
     rows = [(i, "".join(random.Random(i).choices(letters[k] + " ", k=60)), k) for i in range(200) for k in [("en", "fr")[i % 2]]]
@@ -245,7 +275,14 @@ def test_held_out_language(spark):
     model = language_id.fit_languages(docs.where(~language_id.held_out()))
     found = language_id.identify_languages(docs.where(language_id.held_out()), model).collect()
     assert found and all(r.lang_pred == ("en", "fr")[r.doc_id % 2] for r in found)
-    assert language_id.predict("123 !", model) == ("und", 0.0)
+    texts = ["123 !", None, "", "abc" * 50_000, "xyz", "É", "a1"]
+    languages, scores = language_id.predict(texts, model)
+    assert list(languages) == ["und", "und", "und", "en", "fr", "fr", "en"] and list(scores[:3]) == [0, 0, 0]
+    for text, language, score in zip(texts[3:], languages[3:], scores[3:]):
+        # Text by text, one n-gram after the other.
+        logs = model.priors + sum(model.weights[b].astype(float) for part in language_id.gram_buckets(text[:3000]) for b in part)
+        assert model.languages[logs.argmax()] == language
+        assert len(text) > 3000 or score == pytest.approx(1 / np.exp(logs - logs.max()).sum())
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])

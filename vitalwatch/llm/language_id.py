@@ -26,6 +26,7 @@ FIT_DOCUMENTS = 5_000
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _PIECE = 1 << 20  # characters scored at once, so that a very long text needs no more memory
+_BATCH = 1 << 16  # n-grams multiplied at once, so that their weights stay in the processor's cache
 
 
 @dataclass(frozen=True)
@@ -84,16 +85,39 @@ def fit_languages(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> LanguageMod
     return LanguageModel(languages, np.log(totals / totals.sum()), np.log(matrix / matrix.sum(axis=0)).astype(np.float32))
 
 
-def predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    """The most probable language of a text and its probability."""
-    if text is None or not model.languages or not _LETTER.search(text):
-        return UNDETERMINED, 0.0
-    logs = model.priors.copy()
-    for buckets in gram_buckets(text):
-        logs += model.weights[buckets].sum(axis=0, dtype=np.float64)
-    odds = np.exp(logs - logs.max())
-    best = int(odds.argmax())
-    return model.languages[best], float(odds[best] / odds.sum())
+def predict(texts: Iterable[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable language of each text and its probability.
+
+    The n-grams of many texts form the rows of one sparse matrix, which is multiplied by the weights.
+    """
+    texts = list(texts)
+    known = np.array([t is not None and bool(model.languages) and bool(_LETTER.search(t)) for t in texts], bool)
+    logs = np.tile(model.priors, (len(texts), 1))
+    rows, grams = [], []
+
+    def multiply() -> None:
+        begins = np.cumsum([0] + [len(g) for g in grams[:-1]])
+        np.add.at(logs, rows, np.add.reduceat(model.weights[np.concatenate(grams)], begins, axis=0, dtype=np.float64))
+        rows.clear()
+        grams.clear()
+
+    waiting = 0
+    for i in np.flatnonzero(known):
+        for buckets in gram_buckets(texts[i]):
+            rows.append(i)
+            grams.append(buckets)
+            waiting += len(buckets)
+            if waiting >= _BATCH:
+                multiply()
+                waiting = 0
+    if rows:
+        multiply()
+    languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    if known.any():
+        odds = np.exp(logs[known] - logs[known].max(axis=1, keepdims=True))
+        languages[known] = np.array(model.languages, object)[odds.argmax(axis=1)]
+        scores[known] = odds.max(axis=1) / odds.sum(axis=1)
+    return languages, scores
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,10 +130,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [predict(text, shared.value) for text in frame["text"]]
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]
-            })
+            languages, scores = predict(frame["text"], shared.value)
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": languages, "score": scores})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {id_type}, lang_pred string, score double")

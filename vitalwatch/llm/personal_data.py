@@ -3,8 +3,8 @@
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are found by pattern.
 The random field adds what the patterns miss, such as a number written in another way: it labels
 the tokens of a text jointly, with potentials between neighbours and between distant tokens that are
-the same or share their digits, so that one clear mention decides the others. Loopy message passing
-gives each token's probabilities.
+the same or share their digits. Such like tokens meet in one shared node, so that one clear mention
+decides all others, wherever they stand. Loopy message passing gives each token's probabilities.
 
 Only tokens with a digit or an at sign are open questions; all others are known to be no personal
 data. The field's weights are fitted piece by piece on what the patterns find in a bounded sample.
@@ -34,7 +34,10 @@ FIT_DOCUMENTS = 5_000
 
 #: A token counts as personal data from this probability on.
 LEAST_PROBABILITY = 0.95
-PASSES = 8
+
+#: Messages have settled when none changes by more than this log probability.
+SETTLED = 0.01
+_CERTAIN = 50.0  # log weight of a label that a pattern has found
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -83,13 +86,19 @@ def find_by_pattern(view: str) -> list[Span]:
 
 @dataclass(frozen=True)
 class Tokens:
-    """The open tokens of a text: places, features, the links between them, and their labels."""
+    """The open tokens of a text: places, features, those with an adjacent next one, and groups of like ones."""
 
     starts: np.ndarray
     ends: np.ndarray
     features: np.ndarray
     neighbours: np.ndarray
-    alike: np.ndarray
+    groups: np.ndarray
+
+    def alike(self) -> np.ndarray:
+        """Each token with the next one like it."""
+        order = np.argsort(self.groups, kind="stable")
+        same = self.groups[order[1:]] == self.groups[order[:-1]]
+        return np.column_stack([order[:-1][same], order[1:][same]])
 
 
 def _shape(word: str) -> tuple[float, ...]:
@@ -105,24 +114,22 @@ FEATURES = 3 * len(_shape("0"))
 
 
 def open_tokens(view: str) -> Tokens:
-    """Tokens that may be personal data, linked to adjacent ones and to the next one like them."""
+    """Tokens that may be personal data, with their neighbours and those like them."""
     found = list(_OPEN_TOKEN.finditer(view))
     shapes = np.array([_shape(m[0]) for m in found], float).reshape(len(found), FEATURES // 3)
     adjacent = np.array([b.start() - a.end() == 1 for a, b in zip(found, found[1:])], bool)
     nothing = np.zeros((1, FEATURES // 3))
     before = np.vstack([nothing, shapes[:-1] * adjacent[:, None]]) if len(found) else shapes
     after = np.vstack([shapes[1:] * adjacent[:, None], nothing]) if len(found) else shapes
-    last: dict[str, int] = {}
-    alike = []
-    for i, m in enumerate(found):
+    seen: dict[str, int] = {}
+    groups = []
+    for m in found:
         digits = _NOT_DIGIT.sub("", m[0])
         key = m[0].strip(".,;:!?()\"'").lower() if "@" in m[0] or len(digits) < 4 else digits
-        if key in last:
-            alike.append((last[key], i))
-        last[key] = i
+        groups.append(seen.setdefault(key, len(seen)))
     return Tokens(
         np.array([m.start() for m in found], int), np.array([m.end() for m in found], int),
-        np.hstack([shapes, before, after]), np.flatnonzero(adjacent), np.array(alike, int).reshape(-1, 2),
+        np.hstack([shapes, before, after]), np.flatnonzero(adjacent), np.array(groups, int),
     )
 
 
@@ -163,7 +170,8 @@ def _evidence(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 key = (bits.tobytes(), int(label))
                 seen[key] = seen.get(key, 0) + 1
             np.add.at(chain, (labels[tokens.neighbours], labels[tokens.neighbours + 1]), 1)
-            np.add.at(skip, (labels[tokens.alike[:, 0]], labels[tokens.alike[:, 1]]), 1)
+            alike = tokens.alike()
+            np.add.at(skip, (labels[alike[:, 0]], labels[alike[:, 1]]), 1)
     rows = [("token", bits, label, count) for (bits, label), count in seen.items()]
     rows += [(name, b"", i, int(c)) for name, m in (("chain", chain), ("skip", skip)) for i, c in enumerate(m.ravel()) if c]
     yield pd.DataFrame(rows, columns=["part", "bits", "label", "n"])
@@ -200,23 +208,35 @@ def fit_field(docs: DataFrame, most: int = FIT_DOCUMENTS) -> RandomField:
     return RandomField(weights, _agreement(pairs["chain"]), _agreement(pairs["skip"]))
 
 
-def token_probabilities(tokens: Tokens, field: RandomField) -> np.ndarray:
-    """Each open token's label probabilities after ``PASSES`` rounds of loopy message passing."""
-    unary = tokens.features @ field.unary
-    links = np.vstack([np.column_stack([tokens.neighbours, tokens.neighbours + 1]), tokens.alike])
-    pair = np.concatenate([np.repeat(field.chain[None], len(tokens.neighbours), 0), np.repeat(field.skip[None], len(tokens.alike), 0)])
-    source, target = np.concatenate([links[:, 0], links[:, 1]]), np.concatenate([links[:, 1], links[:, 0]])
-    pair = np.exp(np.concatenate([pair, pair.transpose(0, 2, 1)]))
-    messages, half = np.zeros((len(source), len(LABELS))), len(links)
-    belief = unary
-    for _ in range(PASSES if half else 0):
-        back = np.concatenate([messages[half:], messages[:half]])
-        out = belief[source] - back
+def token_probabilities(tokens: Tokens, field: RandomField, known: np.ndarray | None = None) -> np.ndarray:
+    """Each open token's label probabilities after loopy message passing, given the labels ``known`` (0: open).
+
+    Every group of like tokens has a node of its own, linked with each of them. Where a pattern has
+    found one of the group, its label is the node's. Steps get smaller with time, so messages settle.
+    """
+    n, sizes = len(tokens.starts), np.bincount(tokens.groups)
+    shared = np.flatnonzero(sizes[tokens.groups] > 1)
+    unary = np.vstack([tokens.features @ field.unary, np.zeros((len(sizes), len(LABELS)))])
+    if known is not None:
+        found = np.flatnonzero(known)
+        np.add.at(unary, (found, known[found]), _CERTAIN)
+        np.add.at(unary, (n + tokens.groups[found], known[found]), _CERTAIN)
+    left = np.concatenate([tokens.neighbours, n + tokens.groups[shared]])
+    right = np.concatenate([tokens.neighbours + 1, shared])
+    source, target, half = np.concatenate([left, right]), np.concatenate([right, left]), len(left)
+    weights = np.exp(np.stack([field.chain, field.skip, field.chain.T, field.skip.T]))
+    pair = weights[np.repeat([0, 1, 2, 3], [len(tokens.neighbours), len(shared)] * 2)]
+    messages, belief, step, change = np.zeros((2 * half, len(LABELS))), unary, 1.0, np.inf
+    while half and step * change > SETTLED:
+        out = belief[source] - np.concatenate([messages[half:], messages[:half]])
         out = np.log(np.einsum("ei,eij->ej", np.exp(out - out.max(axis=1, keepdims=True)), pair))
-        messages = 0.5 * messages + 0.5 * (out - out.max(axis=1, keepdims=True))
+        out -= out.max(axis=1, keepdims=True)
+        change = np.abs(out - messages).max()
+        messages = messages + step * (out - messages)
+        step *= 0.95
         belief = unary.copy()
         np.add.at(belief, target, messages)
-    odds = np.exp(belief - belief.max(axis=1, keepdims=True))
+    odds = np.exp(belief[:n] - belief[:n].max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 
 
@@ -229,9 +249,12 @@ def find_personal_data(text: str | None, field: RandomField) -> list[Span]:
     if not len(tokens.starts):
         return []
     spans = find_by_pattern(view)
-    odds = token_probabilities(tokens, field)
+    known = _token_labels(tokens, spans)
+    if known.all():
+        return to_code_points(view, text, spans)
+    odds = token_probabilities(tokens, field, known)
     label = odds.argmax(axis=1)
-    new = (label > 0) & (odds.max(axis=1) >= LEAST_PROBABILITY) & (_token_labels(tokens, spans) == 0)
+    new = (label > 0) & (odds.max(axis=1) >= LEAST_PROBABILITY) & (known == 0)
     for i in np.flatnonzero(new):
         spans.append(Span(FIELD_KINDS[label[i] - 1], int(tokens.starts[i]), int(tokens.ends[i])))
     return to_code_points(view, text, spans)

@@ -24,9 +24,11 @@ MOST_REPEATED_PERCENT = 50
 MOST_FAILURES = 0.8
 
 
-def _same_hash(one: Column, other: Column, low: Column) -> Column:
-    """Whether two packed windows agree above their position bits."""
-    return F.coalesce(F.bitwise_not(low).bitwiseAND(one.bitwiseXOR(other)) == 0, F.lit(False))
+def _same_window(one: Column, other: Column, low: Column) -> Column:
+    """Whether two packed windows agree above their position bits and hold the same words."""
+    same_hash = F.bitwise_not(low).bitwiseAND(one.bitwiseXOR(other)) == 0
+    words = lambda x: F.slice("words", x.bitwiseAND(low).cast("int") + 1, 3)
+    return F.when(same_hash, words(one) == words(other)).otherwise(False)
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
     To find those, each window becomes one long: high bits of its hash, then its position. Sorting
     brings equal windows together; the positions of those with an equal neighbour, sorted again,
-    give the words covered. Hashes keep at least 44 bits in texts of up to a million words.
+    give the words covered. Windows with equal hashes count as equal only if their words are.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -65,7 +67,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     )
     twice = F.filter(
         "windows",
-        lambda x, i: _same_hash(x, F.get("windows", i - 1), F.col("low")) | _same_hash(x, F.get("windows", i + 1), F.col("low")),
+        lambda x, i: _same_window(x, F.get("windows", i - 1), F.col("low")) | _same_window(x, F.get("windows", i + 1), F.col("low")),
     )
     placed = packed.withColumn("places", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.col("low")))))
     covered = F.transform("places", lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("places", i + 1) - p, F.lit(3).cast("long"))))
