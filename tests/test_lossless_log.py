@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import tempfile
 import time
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from vitalwatch.functions.readings import parse_json_struct
 from vitalwatch.functions.times import format_iso_utc_micros
 from vitalwatch.plans import monitoring, streams
 from vitalwatch.sources.tables import LOG_SCHEMA, stream_folder
+from vitalwatch.sources.topic_log import publish, read_log
 from vitalwatch.streaming import monitor
 from vitalwatch.streaming.sinks import run_to_end
 
@@ -81,3 +84,21 @@ def test_text_around_an_object_is_not_json(spark, text):
 def test_far_future_time(spark):
     last = F.timestamp_micros(F.lit(253402300799999999))
     assert spark.range(1).select(format_iso_utc_micros(last)).first()[0] == "9999-12-31T23:59:59.999999Z"
+
+
+def test_messages_are_written_as_they_come(spark, tmp_path):
+    """A task that gathered its messages before writing would need memory for all of them."""
+    path = str(tmp_path / "log")
+
+    def messages(frames):
+        for _ in frames:
+            yield pd.DataFrame({"publish_id": range(20_000), "topic": "patient.heartrate", "message": "made up " * 20})
+            end = time.monotonic() + 20
+            while not (begun := glob.glob(f"{path}/**/*.parquet", recursive=True)) and time.monotonic() < end:
+                time.sleep(0.1)
+            yield pd.DataFrame({"publish_id": [20_000], "topic": "patient.oxygen", "message": "begun" if begun else "gathered"})
+
+    publish(spark.range(1).coalesce(1).mapInPandas(messages, "publish_id long, topic string, message string"), path)
+    log = read_log(spark, path)
+    assert log.count() == 20_001
+    assert [bytes(r.payload) for r in log.where("topic = 'patient.oxygen'").collect()] == [b"begun"]

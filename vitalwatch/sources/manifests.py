@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vitalwatch.sources.files import path_exists, read_text_file, replace_text_file
+from vitalwatch.sources.tables import write_by_folder
 
 MANIFEST = "_manifest.json"
 
@@ -46,7 +47,7 @@ def write_manifest(spark: SparkSession, path: str, manifest: Manifest) -> None:
 def write_folder(rows: DataFrame, path: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``rows`` to a new folder of the table, which doesn't count yet; return the folder's name."""
     folder = f"{BATCH_COLUMN}={name}-{uuid.uuid4().hex[:12]}"
-    rows.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
+    write_by_folder(rows, f"{path}/{folder}", partition_by)
     return folder
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalwatch.sources.files import path_exists
-from vitalwatch.sources.tables import LOG_SCHEMA, file_stream, stream_folder
+from vitalwatch.sources.tables import LOG_SCHEMA, file_stream, stream_folder, write_by_folder
 
 # Partitions per topic: metric topics have three, alert topics one.
 DEFAULT_PARTITIONS = 3
@@ -44,7 +44,7 @@ def publish(messages: DataFrame, path: str, id_col: str = "publish_id", clock: C
         F.encode(F.col("message"), "UTF-8").alias("payload"),
         *[c for c in messages.columns if c == "source_id"],
     )
-    rows.write.mode("append").partitionBy("topic").parquet(path)
+    write_by_folder(rows, path, ["topic"], "append")
 
 
 #: Sends rows that hold at least ``topic`` and ``message``.
