@@ -115,7 +115,7 @@ def test_every_job_is_runnable_by_name():
     from vitalwatch.plans.catalog import JOBS
     from vitalwatch.plans.answers import ANSWER_SQL
 
-    assert len(JOBS) == 67
+    assert len(JOBS) == 69
     assert set(ANSWER_SQL) <= set(JOBS)
 
 

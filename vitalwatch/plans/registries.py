@@ -15,7 +15,7 @@ from vitalwatch.operators.envelopes import parse_metric_envelopes
 from vitalwatch.plans.common import log_batch
 from vitalwatch.session import run_folder
 from vitalwatch.sources.files import csv_cells, read_devices_csv, read_patients_csv
-from vitalwatch.sources.manifests import Manifest, read_folders, read_live, write_folder, write_manifest
+from vitalwatch.sources.manifests import Manifest, delete_folder, read_folders, read_live, write_folder, write_manifest
 from vitalwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ def replace_registry(typed: DataFrame, key: str, path: str, name: str) -> LoadRe
     if n_repeated:
         rejected = write_folder(repeated, f"{path}_rejected", name)
         write_manifest(spark, f"{path}_rejected", Manifest({name: rejected}))
+        delete_folder(spark, path, folder)
         log.error("%s: %d repeated %s values, registry left unchanged, see %s_rejected", name, n_repeated, key, path)
         return LoadReport(name, n, n_repeated, False)
     write_manifest(spark, path, Manifest({name: folder}))

@@ -51,6 +51,12 @@ def write_folder(rows: DataFrame, path: str, name: str, partition_by: tuple[str,
     return folder
 
 
+def delete_folder(spark: SparkSession, path: str, folder: str) -> None:
+    """Delete a folder that ``write_folder`` has just made and that won't count."""
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{folder}")
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def read_folders(spark: SparkSession, path: str, folders: list[str], schema: T.StructType | None = None) -> DataFrame:
     """The rows of some folders, with BATCH_COLUMN; with a ``schema``, no folders read as an empty table."""
     reader = spark.read.option("basePath", path)
