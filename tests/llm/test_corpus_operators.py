@@ -306,6 +306,28 @@ def test_random_texts_encode_like_a_fresh_tokenizer(file):
         assert list(ids) == plain.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_simple_words_need_no_splitting_rules(file):
+    encoder = tokens.TextEncoder(tokens.vocabulary(file))
+    pieces = ["the", "Straße,", "ÉTÉ.&&&", "слово", "naïve-", "x;", 'end."', "a" * 60]
+    assert all(map(encoder.simple.fullmatch, pieces))
+    found = encoder._learn_simple(pieces)
+    for piece in pieces:
+        assert list(np.frombuffer(found[piece], np.uint32)) == encoder.tokenizer.encode(f" {piece}", add_special_tokens=False).ids
+
+
+def test_packing_leaves_no_words_with_the_workers(spark):
+    content = tokens.vocabulary("byte_bpe_50k.json")
+    docs = spark.range(40, numPartitions=4).selectExpr("id as doc_id", "concat('some made up text ', id) as text")
+    assert packing.cut_documents(docs, content).count() == 40
+
+    def kept(frames):
+        for frame in frames:
+            yield frame.assign(id=len(tokens.text_encoder(content).known))
+
+    assert {r.id for r in spark.range(40, numPartitions=4).mapInPandas(kept, "id long").collect()} == {0}
+
+
 def test_sequences_are_full_and_whole():
     lengths = np.random.default_rng(3).integers(1, 2049, 3000)
     sequence, offset = packing.best_two_fit(lengths, 2048)
