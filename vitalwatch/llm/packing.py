@@ -45,6 +45,7 @@ def cut_documents(docs: DataFrame, content: str, room: int = SEQUENCE_TOKENS) ->
                     for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                         rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder.known.clear()  # the worker stays for other work, which may need the memory
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
