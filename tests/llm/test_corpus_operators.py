@@ -171,6 +171,22 @@ def test_near_copies_with_much_repetition_match_brute_force(spark):
     assert len(joined) >= 0.99 * len(alike)
 
 
+def test_only_keys_of_several_texts_are_shuffled_with_their_texts(spark, monkeypatch):
+    plans, write = {}, near_duplicates.stored
+
+    def noted(rows, job):
+        plans[job] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(rows, job)
+
+    monkeypatch.setattr(near_duplicates, "stored", noted)
+    docs = table(spark, [words(1, 60), words(1, 60) + " more", None, "", words(2, 60)])
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert len(found) == 5 and len(set(found.values())) == 4
+    # Texts are grouped into classes once, and their keys are filtered before they meet the shared ones.
+    assert [job for job, plan in plans.items() if "min(doc_id" in plan] == ["shingle-classes"]
+    assert "getbit" in plans["shingle-group-members"]
+
+
 def test_repeated_ids_and_clashing_columns(spark):
     texts = [words(5, 50), words(6, 50)]
     rows = [(1, texts[0], 0, 0, 0), (7, texts[0], 0, 0, 0), (7, texts[1], 0, 0, 0), (None, texts[0], 0, 0, 0)]

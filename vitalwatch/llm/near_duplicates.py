@@ -39,7 +39,7 @@ SMALL_GROUP = 16
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 250_000
 
-#: Size of the bitmaps that tell which texts to read again: 32 MB.
+#: Size of the bitmaps that tell which texts to read again, and which keys occur twice: 32 MB.
 MOST_BITS = 1 << 28
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -139,20 +139,20 @@ def shingle_sets(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     return docs.mapInPandas(collect, "doc_id long, shingles array<int>")
 
 
-def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose doc_id is in ``ids``, and a few others: what remains is short enough to shuffle.
+def _likely_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose value of ``column`` is in ``wanted``, and a few others: what remains is short enough to shuffle.
 
-    One bit stands for each id's hash, in bitmaps of at most MOST_BITS altogether, which every task gets.
+    One bit stands for each value's hash, in bitmaps of at most MOST_BITS altogether, which every task gets.
     """
-    wanted = 16 * ids.count()
-    bits = next((1 << n for n in range(15, MOST_BITS.bit_length()) if 1 << n >= wanted), MOST_BITS)
-    hashed = 1 + F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    least = 16 * wanted.count()
+    bits = next((1 << n for n in range(15, MOST_BITS.bit_length()) if 1 << n >= least), MOST_BITS)
+    hashed = 1 + F.pmod(F.xxhash64(column), F.lit(bits))
     at = F.bitmap_bit_position(hashed)
-    maps = ids.groupBy(F.bitmap_bucket_number(hashed).alias("bucket")).agg(F.bitmap_construct_agg(at).alias("bitmap"))
+    maps = wanted.groupBy(F.bitmap_bucket_number(hashed).alias("bucket")).agg(F.bitmap_construct_agg(at).alias("bitmap"))
     byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return docs.join(F.broadcast(maps), F.bitmap_bucket_number(hashed) == F.col("bucket")).where(
+    return rows.join(F.broadcast(maps), F.bitmap_bucket_number(hashed) == F.col("bucket")).where(
         F.getbit(byte, (at % 8).cast("int")) == 1
-    ).select("doc_id", "text")
+    ).select(*rows.columns)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -171,9 +171,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 def _with_leaders(members: DataFrame) -> DataFrame:
     """``members`` (key, id, size) of groups of two and more, with the group's ``n``, ``leader`` and ``leader_size``."""
-    # Most keys stand alone. The others are written first, so that Spark knows how few they are.
+    # Most keys stand alone. The others are written first, so that only their members need to be shuffled.
     groups = stored(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shingle-groups")
-    grouped = stored(members.join(groups, "key"), "shingle-group-members")
+    grouped = stored(_likely_among(members, groups, "key").join(groups, "key"), "shingle-group-members")
     # The same order everywhere, so that texts meet the same leader in most of the bands they share.
     first = F.min(F.struct(F.xxhash64("id"), F.col("id").alias("leader"), F.col("size").alias("leader_size")))
     return grouped.join(grouped.groupBy("key").agg(first.alias("first")).select("key", "first.leader", "first.leader_size"), "key")
@@ -255,6 +255,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     classes = signed.where("shingle_set is not null").groupBy("shingle_set").agg(
         F.min("doc_id").alias("class_id"), F.first("n_elements").alias("size"), F.first("bands").alias("bands")
     )
+    classes = stored(classes, "shingle-classes")
     keyed = classes.select(F.col("class_id").alias("id"), "size", "shingle_set", F.posexplode("bands").alias("band", "slots")).select(
         F.xxhash64("band", "slots").alias("key"), "id", "size", "shingle_set"
     )
@@ -267,7 +268,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     each = each.where(alike(F.col("a.size"), F.col("b.size"))).select("a.id", "b.id")
     pairs = led.where(alike(F.col("size"), F.col("leader_size"))).select(F.col("id").alias("a"), F.col("leader").alias("b")).union(each).distinct()
     asked = stored(shared.select(F.col("id").alias("doc_id"), "shingle_set").distinct(), "shingle-asked")
-    wanted = _likely_among(known, asked).join(asked, "doc_id").select("doc_id", "text", "shingle_set")
+    wanted = _likely_among(known, asked, "doc_id").join(asked, "doc_id").select("doc_id", "text", "shingle_set")
     sets = stored(shingle_sets(wanted, width), "shingle-sets")
     found = stored(_similar(stored(pairs, "shingle-pairs"), sets, least), "shingle-links")
     large = shared.where(F.col("n") > SMALL_GROUP).select("key", "leader", "id", "size")
